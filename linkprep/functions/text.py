@@ -105,8 +105,20 @@ def fold_table() -> dict[str, str]:
     for lo, hi in _DECOMPOSED_RANGES:
         for cp in range(lo, hi + 1):
             ch = chr(cp)
+            category = unicodedata.category(ch)
             base = _strip_marks(ch)
-            if base and all(ord(c) < 128 for c in base):
+            if category == "Zs":
+                # Every kind of space becomes a plain space.
+                table[ch] = " "
+            elif category.startswith("L"):
+                # A letter keeps the ASCII letters of its decomposition
+                # ("Ŀ" -> "L", "ǆ" -> "dz"); letters without one are in the
+                # supplement below or are removed.
+                letters = "".join(c for c in base if c.isascii())
+                if letters:
+                    table[ch] = letters
+            elif base.strip() and base.isascii():
+                # Full-width forms and superscripts of ASCII characters.
                 table[ch] = base
     for lo, hi in (_GREEK_RANGE,):
         for cp in range(lo, hi + 1):
@@ -119,7 +131,6 @@ def fold_table() -> dict[str, str]:
             if spelled is not None:
                 table[chr(cp)] = spelled
     table.update(LATIN_SUPPLEMENT)
-    # Capitals of the supplement that have no decomposition either.
     return table
 
 

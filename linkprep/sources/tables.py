@@ -21,9 +21,31 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+# Tables whose rows carry per-row cleaning work worth spreading over cores.
+_ROW_WORK_TABLES = (PERSON_ROWS, CSV_FILES)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Rebalance a scan that yields fewer partitions than the cluster has cores.
+
+    Large inputs split into many file splits and are left alone; a small or
+    unsplittable file (one row group) would otherwise run all per-row
+    cleaning in a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table by name from ``base_dir``."""
-    return spark.read.parquet(table_path(base_dir, name))
+    """Read one Parquet table by name from ``base_dir``.
+
+    Person rows and CSV files are spread over all cores when the scan alone
+    would not use them (see ``spread``).
+    """
+    df = spark.read.parquet(table_path(base_dir, name))
+    return spread(df) if name in _ROW_WORK_TABLES else df
 
 
 def distinct_rows(person_rows: DataFrame) -> DataFrame:
