@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkprep.operators import standardize as std
-from linkprep.sources import csv_text
+from linkprep.sources import csv_io, csv_text
 from linkprep.sources.nicknames import LookupPlan
 from linkprep.sources.tables import CSV_FILES, NAME_GROUPS, read_table
 
@@ -81,13 +81,6 @@ def file_row_counts(files: DataFrame) -> DataFrame:
     )
 
 
-def _csv_field(value: Column) -> Column:
-    """One CSV field: quoted (quotes doubled) only if it holds , \" CR or LF."""
-    v = F.coalesce(value, F.lit(""))
-    quoted = F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(v.rlike('[,"\r\n]'), quoted).otherwise(v)
-
-
 def _file_column_names(extra_names: Column) -> tuple[Column, Column]:
     """A clean file's column names: renamed extras plus derived, sorted."""
     outputs = F.array(*[F.lit(c) for c in _DERIVED])
@@ -113,7 +106,7 @@ def clean_file_lines(accepted_files: DataFrame, clean: DataFrame) -> DataFrame:
     header = accepted_files.select(
         "batch_id",
         F.lit(0).cast("bigint").alias("line_no"),
-        F.array_join(F.transform(header_names, _csv_field), ",").alias("line"),
+        F.array_join(F.transform(header_names, csv_io.csv_field), ",").alias("line"),
     )
     renamed, names = _file_column_names(F.map_keys("extra"))
     values = F.map_concat(
@@ -123,7 +116,7 @@ def clean_file_lines(accepted_files: DataFrame, clean: DataFrame) -> DataFrame:
     data = clean.select(
         "batch_id",
         F.col("record_no").alias("line_no"),
-        F.array_join(F.transform(names, lambda n: _csv_field(F.element_at(values, n))), ",").alias(
+        F.array_join(F.transform(names, lambda n: csv_io.csv_field(F.element_at(values, n))), ",").alias(
             "line"
         ),
     )
@@ -167,8 +160,11 @@ def standardize_csv_submissions_job(
     clean = standardize_records(accepted_records(files), lookup)
     accepted_files = parsed.join(checked.where(F.col("ok")).select("batch_id"), "batch_id", "left_semi")
     lines = clean_file_lines(accepted_files, clean)
+    # Hash on an expression of batch_id so the shuffle is planned even when
+    # both union inputs already happen to be partitioned by batch_id: every
+    # line of one file must reach the same task to form one file.
     (
-        lines.repartition("batch_id")
+        lines.repartition(F.xxhash64("batch_id"))
         .sortWithinPartitions("batch_id", "line_no")
         .select("batch_id", "line")
         .write.mode("overwrite")
