@@ -176,3 +176,45 @@ def complete_names(spark: SparkSession, tables_dir: str) -> DataFrame:
             text.clean_name("name_last", keep_spaces=False),
         ).alias("complete"),
     )
+
+
+# Reference SQL (DuckDB) for the birth-field reports.  The integer grammar is
+# spelled out with the Unicode White_Space characters and decimal digits of
+# any script translated to ASCII, exactly as ``parse_integer`` reads them.
+_WHITE_SPACE = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_DIGITS_FROM, _DIGITS_TO = numbers._digit_map()
+
+
+def _parse_sql(col: str) -> str:
+    token = f"regexp_extract({col}, '^{_WHITE_SPACE}*([+-]?\\p{{Nd}}+(?:_\\p{{Nd}}+)*){_WHITE_SPACE}*$', 1)"
+    ascii_digits = f"replace(translate({token}, '{_DIGITS_FROM}', '{_DIGITS_TO}'), '_', '')"
+    return f"TRY_CAST(NULLIF({ascii_digits}, '') AS BIGINT)"
+
+
+def _range_sql(col: str, lo: int, hi: int) -> str:
+    parsed = _parse_sql(col)
+    return f"CASE WHEN {parsed} BETWEEN {lo} AND {hi} THEN CAST({parsed} AS VARCHAR) ELSE '' END"
+
+
+PARSED_BIRTH_INTEGERS_SQL = f"""
+SELECT DISTINCT row_id, {_parse_sql('mob')} AS mob_int, {_parse_sql('yob')} AS yob_int
+FROM person_rows
+"""
+
+YEAR_IN_RANGE_SQL = f"SELECT DISTINCT row_id, {_range_sql('yob', 1950, 1999)} AS value FROM person_rows"
+
+CLEANED_MONTHS_SQL = f"SELECT DISTINCT row_id, {_range_sql('mob', 1, 12)} AS month FROM person_rows"
+
+CLEANED_YEARS_SQL = f"SELECT DISTINCT row_id, {_range_sql('yob', 1902, 2010)} AS year FROM person_rows"
+
+KEEP_LETTERS_SQL = """
+SELECT DISTINCT row_id,
+       regexp_replace(lower(coalesce(name_first_middle, '')), '[^a-z ]', '', 'g') AS given_letters,
+       regexp_replace(lower(coalesce(name_last, '')), '[^a-z ]', '', 'g') AS family_letters
+FROM person_rows
+"""
+
+PASSTHROUGH_SQL = """
+SELECT DISTINCT row_id, batch_id, org_code, person_ref, note, extracted_at, loaded_at
+FROM person_rows
+"""

@@ -88,3 +88,41 @@ def late_rows_report(
         (F.max("delay") / 3600.0).alias("max_delay_hours"),
     )
     return per_org.where(F.col("late_rows") > 0)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the reports
+# above, used to check them.
+REPLAYED_ROWS_SQL = """
+SELECT row_id, any_value(batch_id) AS batch_id, any_value(org_code) AS org_code,
+       count(*) AS copies
+FROM person_rows GROUP BY row_id HAVING count(*) > 1
+"""
+
+DEDUPLICATED_ROWS_SQL = "SELECT DISTINCT * FROM person_rows"
+
+ORG_INTAKE_SUMMARY_SQL = """
+WITH s AS (
+  SELECT org_code,
+         count(*) FILTER (WHERE kind = 'extract') AS extract_batches,
+         count(*) FILTER (WHERE kind = 'csv') AS csv_batches
+  FROM submissions GROUP BY org_code),
+r AS (
+  SELECT org_code, count(*) AS n_rows, count(DISTINCT row_id) AS distinct_rows,
+         count(DISTINCT CASE WHEN trim(person_ref) <> '' THEN trim(person_ref) END) AS persons,
+         min(extracted_at) AS first_extracted, max(extracted_at) AS last_extracted
+  FROM person_rows GROUP BY org_code)
+SELECT s.org_code, s.extract_batches, s.csv_batches, coalesce(r.n_rows, 0) AS rows,
+       coalesce(r.distinct_rows, 0) AS distinct_rows, coalesce(r.persons, 0) AS persons,
+       r.first_extracted, r.last_extracted
+FROM s LEFT JOIN r ON s.org_code = r.org_code
+"""
+
+LATE_ROWS_SQL = """
+WITH d AS (
+  SELECT DISTINCT row_id, org_code,
+         (epoch_us(loaded_at) - epoch_us(extracted_at)) / 1e6 AS delay
+  FROM person_rows)
+SELECT org_code, count(*) FILTER (WHERE delay > 86400) AS late_rows,
+       max(delay) / 3600.0 AS max_delay_hours
+FROM d GROUP BY org_code HAVING count(*) FILTER (WHERE delay > 86400) > 0
+"""

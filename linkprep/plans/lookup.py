@@ -146,3 +146,46 @@ def findings_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.col("rows"), F.lit(0)).alias("rows"),
         F.coalesce(F.col("orgs"), F.lit(0)).alias("orgs"),
     )
+
+
+# Reference SQL (DuckDB) for the lookup reduction and its audits.
+NICKNAMES_SQL = """
+SELECT coalesce(raw_name, '') AS raw_name,
+       arg_max(coalesce(name_group, ''), entry_no) AS name_group
+FROM name_groups GROUP BY 1
+"""
+
+DUPLICATE_KEYS_SQL = """
+SELECT coalesce(raw_name, '') AS raw_name, count(*) AS entries,
+       list(coalesce(name_group, '') ORDER BY entry_no) AS groups,
+       arg_max(coalesce(name_group, ''), entry_no) AS winner,
+       count(DISTINCT coalesce(name_group, '')) > 1 AS conflicting
+FROM name_groups GROUP BY 1 HAVING count(*) > 1
+"""
+
+CHAIN_FINDINGS_SQL = f"""
+WITH l AS ({NICKNAMES_SQL})
+SELECT raw_name AS name, name_group AS mapped_to FROM l
+WHERE raw_name IN (SELECT name_group FROM l)
+"""
+
+FORMAT_FINDINGS_SQL = f"""
+WITH l AS ({NICKNAMES_SQL}),
+n AS (SELECT raw_name AS name, true AS k, false AS g FROM l
+      UNION ALL SELECT name_group, false, true FROM l)
+SELECT name, CASE WHEN bool_or(k) AND bool_or(g) THEN 'both'
+                  WHEN bool_or(k) THEN 'key' ELSE 'group' END AS role
+FROM n GROUP BY name HAVING NOT regexp_full_match(name, '[a-z]+')
+"""
+
+GROUP_MEMBERS_SQL = f"""
+WITH l AS ({NICKNAMES_SQL})
+SELECT name_group, list_sort(list(raw_name)) AS members, count(*) AS n_members
+FROM l GROUP BY name_group
+"""
+
+LOOKUP_FINDINGS_SQL = f"""
+SELECT 'chain' AS rule, name, mapped_to AS detail FROM ({CHAIN_FINDINGS_SQL})
+UNION ALL SELECT 'format', name, role FROM ({FORMAT_FINDINGS_SQL})
+UNION ALL SELECT 'duplicate_key', raw_name, winner FROM ({DUPLICATE_KEYS_SQL})
+"""

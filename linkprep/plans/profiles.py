@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkprep.functions import numbers, text, variants
+from linkprep.plans import cleaning
 from linkprep.operators import standardize as std
 from linkprep.operators.grouping import top_k_per_group
 from linkprep.sources.tables import NAME_GROUPS, PERSON_ROWS, distinct_rows, read_table
@@ -138,3 +139,28 @@ def top_family_names(spark: SparkSession, tables_dir: str, top: int = 10) -> Dat
     )
     best = top_k_per_group(counts, ["org_code"], [F.desc("rows"), F.asc("family")], top)
     return best.select("org_code", "rank", "family", "rows")
+
+
+# Reference SQL (DuckDB) for the birth-field reject lists and distribution.
+MONTH_REJECTS_SQL = f"""
+SELECT mob, count(*) AS rows
+FROM (SELECT DISTINCT row_id, mob FROM person_rows)
+WHERE ({cleaning._range_sql('mob', 1, 12)}) = ''
+GROUP BY mob
+"""
+
+YEAR_REJECTS_SQL = f"""
+SELECT yob, CASE WHEN {cleaning._parse_sql('yob')} IS NULL THEN 'not_integer' ELSE 'out_of_range' END AS reason,
+       count(*) AS rows
+FROM (SELECT DISTINCT row_id, yob FROM person_rows)
+WHERE ({cleaning._range_sql('yob', 1902, 2010)}) = ''
+GROUP BY yob, reason
+"""
+
+BIRTH_VALUE_COUNTS_SQL = f"""
+WITH d AS (SELECT DISTINCT row_id, {cleaning._range_sql('mob', 1, 12)} AS month,
+                  {cleaning._range_sql('yob', 1902, 2010)} AS year FROM person_rows)
+SELECT 'month' AS field, month AS value, count(*) AS rows FROM d GROUP BY month
+UNION ALL
+SELECT 'year', year, count(*) FROM d GROUP BY year
+"""

@@ -72,3 +72,33 @@ def person_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
         lambda x: x.isNotNull(),
     )
     return pairs.select("org_code", "person_key", "row_id_old", "row_id_new", changed.alias("changed"))
+
+
+# Reference SQL (DuckDB) for the version numbering and the current row.
+_KEYED_ROWS_SQL = """
+SELECT DISTINCT row_id, batch_id, org_code, trim(person_ref) AS person_key,
+       extracted_at, loaded_at
+FROM person_rows WHERE trim(person_ref) <> ''
+"""
+
+PERSON_VERSIONS_SQL = f"""
+WITH d AS ({_KEYED_ROWS_SQL}),
+v AS (
+  SELECT *, row_number() OVER (PARTITION BY org_code, person_key
+                               ORDER BY extracted_at, loaded_at, row_id) AS version,
+         count(*) OVER (PARTITION BY org_code, person_key) AS n
+  FROM d)
+SELECT org_code, person_key, row_id, extracted_at, CAST(version AS INTEGER) AS version,
+       version = n AS is_latest
+FROM v
+"""
+
+LATEST_PERSON_VERSION_SQL = f"""
+WITH d AS ({_KEYED_ROWS_SQL}),
+v AS (
+  SELECT *, row_number() OVER (PARTITION BY org_code, person_key
+                               ORDER BY extracted_at DESC, loaded_at DESC, row_id DESC) AS rn,
+         count(*) OVER (PARTITION BY org_code, person_key) AS versions
+  FROM d)
+SELECT org_code, person_key, row_id, batch_id, extracted_at, versions FROM v WHERE rn = 1
+"""
