@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkprep.session import ensure_checkpoint_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id puts the partition id above bit 33
 
 
@@ -46,6 +48,7 @@ def positions_within_groups(
     The sorted, numbered rows are checkpointed so that a lost executor
     cannot renumber them.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     keys = [*group_cols, *order_cols]
     sorted_rows = df.repartitionByRange(*[F.col(c) for c in keys]).sortWithinPartitions(*keys)
     mono = F.monotonically_increasing_id()

@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkprep.session import ensure_checkpoint_dir
+
 BLOCK = ["given_nickname", "family", "year"]
 
 
@@ -139,6 +141,7 @@ def connected_components(nodes: DataFrame, members: DataFrame, checkpoint: bool
     minimum aggregates (partial, so hot keys are combined map-side) until no
     label changes; each round is checkpointed to cut the lineage.
     """
+    ensure_checkpoint_dir(members.sparkSession)
     if checkpoint:
         members = members.checkpoint(eager=True)
     labels = nodes.select("row_id", F.col("row_id").alias("label"))

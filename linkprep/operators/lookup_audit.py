@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkprep.session import ensure_checkpoint_dir
 from linkprep.sources.nicknames import lookup_entries
 
 # A well-formed lookup name: one or more of the letters a to z, nothing else.
@@ -97,6 +98,7 @@ def chain_resolution(reduced: DataFrame, checkpoint_every: int = 8) -> DataFrame
     when it reaches a name it has already visited (a cycle; the final group
     is then the smallest name of the cycle).
     """
+    ensure_checkpoint_dir(reduced.sparkSession)
     lookup = F.broadcast(
         reduced.select(F.col("raw_name").alias("__k"), F.col("name_group").alias("__g"))
     )

@@ -42,11 +42,13 @@ def shared_dir(spark: SparkSession) -> str:
     is created and registered; a cluster session without the setting is an
     error, since a machine-local folder would not be visible to executors.
     """
-    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if configured:
-        return configured
     sc = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getConf().get(CHECKPOINT_DIR_KEY, None)
     existing = sc.getCheckpointDir()
+    if configured:
+        if not existing:
+            sc.setCheckpointDir(configured)
+        return configured
     if existing:
         return existing
     if not sc.master.startswith("local"):
@@ -55,10 +57,14 @@ def shared_dir(spark: SparkSession) -> str:
         )
     folder = tempfile.mkdtemp(prefix="linkprep-")
     sc.setCheckpointDir(folder)
-    spark.conf.set(CHECKPOINT_DIR_KEY, folder)
-    return folder
+    return sc.getCheckpointDir() or folder
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the shared folder for one run's output."""
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` has a shared folder to write to."""
+    shared_dir(spark)
