@@ -189,52 +189,46 @@ def agreement_probabilities(
     re-sent for the same person as labelled matches: the same ratio taken
     within each person and summed.  Weights are log2(m/u) for agreement and
     log2((1-m)/(1-u)) for disagreement.
+
+    All fields are handled in one pass: rows are unpivoted to
+    ``(field, value)`` and counted per value and per person and value, with
+    partial aggregation before each shuffle.
     """
     person = list(person)
-    out = None
-    for field in fields:
-        filled = clean.where(F.col(field) != "")
-        per_value = filled.groupBy(field).agg(F.count(F.lit(1)).alias("n"))
-        u_stats = per_value.agg(
-            F.sum(_pairs(F.col("n"))).alias("u_agree"), F.sum("n").alias("u_rows")
-        )
-        per_person_value = (
-            filled.where(F.col("person_key").isNotNull())
-            .groupBy(*person, field)
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-        m_stats = (
-            per_person_value.groupBy(*person)
-            .agg(F.sum(_pairs(F.col("n"))).alias("agree"), F.sum("n").alias("n"))
-            .agg(
-                F.sum("agree").alias("m_agree"),
-                F.sum(_pairs(F.col("n"))).alias("m_pairs"),
-            )
-        )
-        stats = (
-            u_stats.unionByName(m_stats, allowMissingColumns=True)
-            .agg(
-                F.max("u_agree").alias("u_agree"),
-                F.max("u_rows").alias("u_rows"),
-                F.max("m_agree").alias("m_agree"),
-                F.max("m_pairs").alias("m_pairs"),
-            )
-            .select(
-                F.lit(field).alias("field"),
-                F.coalesce(F.col("m_pairs"), F.lit(0)).cast("double").alias("m_pairs"),
-                (F.col("m_agree") / F.col("m_pairs")).alias("m_prob"),
-                _pairs(F.col("u_rows")).cast("double").alias("u_pairs"),
-                (F.col("u_agree") / _pairs(F.col("u_rows"))).alias("u_prob"),
-            )
-        )
-        out = stats if out is None else out.unionByName(stats)
+    pairs_of = F.array(
+        *[F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("value")) for f in fields]
+    )
+    long = (
+        clean.select(*person, F.explode(pairs_of).alias("fv"))
+        .select(*person, "fv.field", "fv.value")
+        .where(F.col("value") != "")
+    )
+    per_value = long.groupBy("field", "value").agg(F.count(F.lit(1)).alias("n"))
+    u_stats = per_value.groupBy("field").agg(
+        F.sum(_pairs(F.col("n"))).alias("u_agree"), _pairs(F.sum("n")).alias("u_pairs")
+    )
+    per_person_value = (
+        long.where(F.col("person_key").isNotNull())
+        .groupBy("field", *person, "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    m_stats = (
+        per_person_value.groupBy("field", *person)
+        .agg(F.sum(_pairs(F.col("n"))).alias("agree"), F.sum("n").alias("n"))
+        .groupBy("field")
+        .agg(F.sum("agree").alias("m_agree"), F.sum(_pairs(F.col("n"))).alias("m_pairs"))
+    )
+    names = clean.sparkSession.createDataFrame([(f,) for f in fields], "field string")
+    stats = names.join(u_stats, "field", "left").join(m_stats, "field", "left")
     ln2 = math.log(2.0)
-    return out.select(
+    m_prob = F.col("m_agree") / F.col("m_pairs")
+    u_prob = F.col("u_agree") / F.col("u_pairs")
+    return stats.select(
         "field",
-        "m_prob",
-        "u_prob",
-        (F.log(F.col("m_prob") / F.col("u_prob")) / ln2).alias("agree_weight"),
-        (F.log((1 - F.col("m_prob")) / (1 - F.col("u_prob"))) / ln2).alias("disagree_weight"),
-        F.col("m_pairs").cast("bigint").alias("match_pairs"),
-        F.col("u_pairs").cast("bigint").alias("random_pairs"),
+        m_prob.alias("m_prob"),
+        u_prob.alias("u_prob"),
+        (F.log(m_prob / u_prob) / ln2).alias("agree_weight"),
+        (F.log((1 - m_prob) / (1 - u_prob)) / ln2).alias("disagree_weight"),
+        F.coalesce(F.col("m_pairs"), F.lit(0)).cast("bigint").alias("match_pairs"),
+        F.coalesce(F.col("u_pairs"), F.lit(0)).cast("bigint").alias("random_pairs"),
     )

@@ -89,19 +89,21 @@ def findings(name_groups: DataFrame, reduced: DataFrame) -> DataFrame:
     return chain.unionByName(fmt).unionByName(dup)
 
 
-def chain_resolution(reduced: DataFrame, checkpoint_every: int = 8) -> DataFrame:
+def chain_resolution(
+    reduced: DataFrame, checkpoint_every: int = 8, broadcast_lookup: bool = False
+) -> DataFrame:
     """Follow every key through chained entries to its final group.
 
-    Each round is one broadcast join of the still-walking rows with the
-    lookup, so the number of rounds is the longest chain, not the lookup
-    size.  A walk stops at a name that is not a key, at a self mapping, or
+    Each round is one join of the still-walking rows with the lookup
+    (broadcast when the caller has proven it small), so the number of
+    rounds is the longest chain, not the lookup size.  A walk stops at a name that is not a key, at a self mapping, or
     when it reaches a name it has already visited (a cycle; the final group
     is then the smallest name of the cycle).
     """
     ensure_checkpoint_dir(reduced.sparkSession)
-    lookup = F.broadcast(
-        reduced.select(F.col("raw_name").alias("__k"), F.col("name_group").alias("__g"))
-    )
+    lookup = reduced.select(F.col("raw_name").alias("__k"), F.col("name_group").alias("__g"))
+    if broadcast_lookup:
+        lookup = F.broadcast(lookup)
     walks = reduced.select(
         F.col("raw_name"),
         F.col("name_group").alias("n"),

@@ -73,7 +73,8 @@ def all_lookup_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resolved_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every key walked through chained entries to its final group."""
-    return audit.chain_resolution(nicknames(spark, tables_dir))
+    plan = plan_lookup(_name_groups(spark, tables_dir))
+    return audit.chain_resolution(plan.table, broadcast_lookup=plan.broadcast)
 
 
 def members_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,8 +133,11 @@ def top_unmatched_first_words(spark: SparkSession, tables_dir: str, top: int = 1
 def findings_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many people and organisations each lookup finding touches."""
     groups = _name_groups(spark, tables_dir)
-    found = audit.findings(groups, read_nicknames(groups))
-    names = F.broadcast(found.select(F.col("name").alias("__name")).distinct())
+    plan = plan_lookup(groups)
+    found = audit.findings(groups, plan.table)
+    # Findings are names of the lookup, so they are no larger than it.
+    names = found.select(F.col("name").alias("__name")).distinct()
+    names = F.broadcast(names) if plan.broadcast else names
     words = _first_words(spark, tables_dir)
     touched = words.join(names, F.col("given_first_word") == F.col("__name"), "left_semi")
     per_word = touched.groupBy("given_first_word").agg(
