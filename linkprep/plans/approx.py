@@ -24,8 +24,10 @@ def approx_distinct_people(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct (complete, month, year) per organisation."""
     rows = read_table(spark, tables_dir, PERSON_ROWS)
     lookup = std.prepared_lookup(read_table(spark, tables_dir, NAME_GROUPS))
-    clean = std.standardize(rows, lookup).where(F.col("complete") != "")
-    person = F.concat_ws("|", "complete", "month", "year")
+    clean = std.standardize(rows, lookup)
+    # NULL for a blank name, which the sketch ignores: an organisation whose
+    # names are all blank still gets its row, with 0.
+    person = F.when(F.col("complete") != "", F.concat_ws("|", "complete", "month", "year"))
     return clean.groupBy("org_code").agg(
         F.approx_count_distinct(person, DISTINCT_RSD).alias("approx_people")
     )
