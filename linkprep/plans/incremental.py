@@ -53,7 +53,8 @@ CURRENT_COLUMNS = [
     "given_final_word",
 ]
 _STORED = [*CURRENT_COLUMNS, "loaded_at"]
-DEFAULT_BUCKETS = 64
+# Target rows per bucket when a new table sizes its buckets.
+ROWS_PER_BUCKET = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -76,6 +77,20 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64("org_code", "person_key"), F.lit(buckets)).cast("int")
 
 
+def _bucket_count(spark: SparkSession, target_dir: str, new_rows: DataFrame, buckets: int | None) -> int:
+    """The table's bucket count: fixed when the table is created, then reused."""
+    settings_path = os.path.join(target_dir, "settings")
+    settings = _read_or_none(spark, settings_path)
+    if settings is not None:
+        return int(settings.first()["buckets"])
+    if buckets is None:
+        rows = new_rows.count()
+        cores = spark.sparkContext.defaultParallelism
+        buckets = max(cores, -(-rows // ROWS_PER_BUCKET))
+    spark.createDataFrame([(int(buckets),)], "buckets int").write.mode("overwrite").parquet(settings_path)
+    return int(buckets)
+
+
 def pending_batches(spark: SparkSession, submissions: DataFrame, target_dir: str) -> DataFrame:
     """Extract batches not yet logged as merged: ``batch_id, received_at``."""
     extracts = submissions.where(F.col("kind") == "extract").select("batch_id", "received_at")
@@ -93,13 +108,16 @@ def merge_step(
     target_dir: str,
     max_batches: int | None = None,
     batches: DataFrame | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> MergeStep | None:
     """Merge the oldest pending batches (or the given ``batches``) into the target.
 
     Returns ``None`` when nothing is pending.  ``max_batches`` bounds how many
     batches one step takes; by default all pending batches are taken at once,
-    which gives the same table as merging them one by one.
+    which gives the same table as merging them one by one.  ``buckets``
+    fixes the number of person buckets when the table is created; by default
+    it follows the size of the first merge (about ``ROWS_PER_BUCKET`` rows
+    each, at least one per core) and is kept for all later merges.
     """
     if batches is None:
         chosen = pending_batches(spark, submissions, target_dir)
@@ -109,7 +127,8 @@ def merge_step(
         chosen = batches.select("batch_id", "received_at")
     ensure_checkpoint_dir(chosen.sparkSession)
     chosen = chosen.checkpoint(eager=True)
-    if chosen.isEmpty():
+    chosen_batches = chosen.count()
+    if chosen_batches == 0:
         return None
     log_path = os.path.join(target_dir, "log")
     table_path = os.path.join(target_dir, "table")
@@ -121,8 +140,9 @@ def merge_step(
         "overwrite"
     ).parquet(os.path.join(target_dir, "set_aside", f"step={step}"))
     keyed = ver.with_person_key(rows)
+    n_buckets = _bucket_count(spark, target_dir, keyed, buckets)
     clean = std.standardize(keyed, lookup).select(*_STORED)
-    candidates = clean.withColumn("bucket", _bucket(buckets))
+    candidates = clean.withColumn("bucket", _bucket(n_buckets))
     current = _read_or_none(spark, table_path)
     if current is not None:
         touched = candidates.select("bucket").distinct()
@@ -143,7 +163,7 @@ def merge_step(
     chosen.select("batch_id", "received_at", F.lit(step).alias("step")).write.mode("append").parquet(
         log_path
     )
-    return MergeStep(step=step, batches=int(chosen.count()), table_path=table_path)
+    return MergeStep(step=step, batches=int(chosen_batches), table_path=table_path)
 
 
 def merge_all_pending(
@@ -153,7 +173,7 @@ def merge_all_pending(
     submissions: DataFrame,
     target_dir: str,
     max_batches_per_step: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> list[MergeStep]:
     """Run merge steps until no batch is pending; resumes from the log."""
     steps = []
