@@ -134,10 +134,16 @@ def fold_table() -> dict[str, str]:
     return table
 
 
-@functools.lru_cache(maxsize=1)
-def _fold_plan() -> tuple[tuple[tuple[str, str], ...], str, str, str]:
+@functools.lru_cache(maxsize=16)
+def _fold_plan(
+    extra: tuple[tuple[str, str], ...] = (),
+) -> tuple[tuple[tuple[str, str], ...], str, str, str]:
     """Split the table into multi-letter replacements and one translate map."""
-    table = fold_table()
+    table = dict(fold_table())
+    for ch, spelled in extra:
+        if len(ch) != 1 or not spelled.isascii():
+            raise ValueError(f"fold entries map one character to ASCII text: {ch!r} -> {spelled!r}")
+        table[ch] = spelled
     expansions = tuple(sorted((k, v) for k, v in table.items() if len(v) > 1))
     singles = sorted((k, v) for k, v in table.items() if len(v) == 1)
     removals = sorted(k for k, v in table.items() if len(v) == 0)
@@ -147,7 +153,7 @@ def _fold_plan() -> tuple[tuple[tuple[str, str], ...], str, str, str]:
     return expansions, source, target, expansion_class
 
 
-def ascii_fold(col: Column | str) -> Column:
+def ascii_fold(col: Column | str, extra: dict[str, str] | None = None) -> Column:
     """Transliterate text to ASCII, character by character.
 
     ASCII characters are kept as they are (case, digits and punctuation
@@ -156,9 +162,12 @@ def ascii_fold(col: Column | str) -> Column:
     spellings; Greek and Cyrillic letters are romanized; no-break and other
     Unicode spaces become a plain space; everything else that is not ASCII
     (combining marks, emoji, unmapped scripts) is removed.  NULL becomes ''.
+
+    ``extra`` adds or overrides spellings (one character to ASCII text), for
+    scripts or conventions the built-in table does not cover.
     """
     c = F.coalesce(F.col(col) if isinstance(col, str) else col, F.lit(""))
-    expansions, source, target, expansion_class = _fold_plan()
+    expansions, source, target, expansion_class = _fold_plan(tuple(sorted((extra or {}).items())))
     expanded = c
     for k, v in expansions:
         expanded = F.replace(expanded, F.lit(k), F.lit(v))
@@ -179,9 +188,11 @@ def keep_letters(col: Column | str, keep_spaces: bool = True) -> Column:
     return F.regexp_replace(F.lower(c), pattern, "")
 
 
-def clean_name(col: Column | str, keep_spaces: bool = True) -> Column:
+def clean_name(
+    col: Column | str, keep_spaces: bool = True, extra: dict[str, str] | None = None
+) -> Column:
     """Fold to ASCII, lower-case and keep only a-z and spaces."""
-    return keep_letters(ascii_fold(col), keep_spaces=keep_spaces)
+    return keep_letters(ascii_fold(col, extra), keep_spaces=keep_spaces)
 
 
 def strip_spaces(col: Column | str) -> Column:

@@ -108,3 +108,8 @@ def test_clean_laws(spark, values):
 def test_spacing_accents_do_not_split_words(spark):
     got = _run(spark, ["Zo¨e", "A´na"], text.clean_name)
     assert got == ["zoe", "ana"]
+
+
+def test_callers_can_extend_the_fold(spark):
+    got = _run(spark, ["ש", "Ωmega"], lambda c: text.clean_name(c, extra={"ש": "sh", "Ω": "O"}))
+    assert got == ["sh", "omega"]
