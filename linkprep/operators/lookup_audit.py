@@ -96,9 +96,10 @@ def chain_resolution(
 
     Each round is one join of the still-walking rows with the lookup
     (broadcast when the caller has proven it small), so the number of
-    rounds is the longest chain, not the lookup size.  A walk stops at a name that is not a key, at a self mapping, or
-    when it reaches a name it has already visited (a cycle; the final group
-    is then the smallest name of the cycle).
+    rounds is the longest chain, not the lookup size.  A walk stops at a
+    name that is not a key, at a self mapping, or when it reaches a name it
+    has already visited (a cycle; the final group is then the smallest name
+    of the cycle).
     """
     ensure_checkpoint_dir(reduced.sparkSession)
     lookup = reduced.select(F.col("raw_name").alias("__k"), F.col("name_group").alias("__g"))
