@@ -16,6 +16,7 @@ FILES = {
     3: "name_first_middle,name_last,mob,yob\n",
     4: "person_ref,Year,name_first_middle,name_last,mob\nP9,1990,A,B,1",
     5: "name_first_middle,name_last,mob,yob,given\r\n\"Zoë\",Ünal,01,2001,x\r\n\"\",\"\",\"\",\"\",\"\"",
+    6: "name_first_middle,name_last,mob,yob\nA b\"c\"d,\"Ng\" x,1,2\nEve,\"open, never\nclosed,1,2",
 }
 
 
@@ -49,7 +50,7 @@ def test_records_match_python_csv(spark):
 def test_header_check_and_counts(spark):
     files = _files_df(spark)
     checks = {r.batch_id: r for r in sub.csv_text.header_check(csv_text.file_records(files)).collect()}
-    assert checks[1].ok and checks[2].ok and checks[3].ok and checks[5].ok
+    assert checks[1].ok and checks[2].ok and checks[3].ok and checks[5].ok and checks[6].ok
     assert not checks[4].ok and checks[4].missing == ["yob"] and checks[4].collisions == ["Year"]
     assert checks[5].collisions == ["given"]
     counts = {r.batch_id: r for r in sub.file_row_counts(files).collect()}
@@ -61,7 +62,7 @@ def test_header_check_and_counts(spark):
 def test_malformed_records(spark):
     parsed = csv_text.file_records(_files_df(spark))
     bad = {(r.batch_id, r.record_no): (r.fields, r.expected, r.kind) for r in csv_text.malformed_records(csv_text.data_records(parsed)).collect()}
-    assert bad == {(2, 1): (4, 5, "short"), (2, 2): (6, 5, "long")}
+    assert bad == {(2, 1): (4, 5, "short"), (2, 2): (6, 5, "long"), (6, 2): (2, 4, "short")}
 
 
 def test_submission_job_writes_one_clean_file_per_accepted_file(spark, scratch):
@@ -70,9 +71,9 @@ def test_submission_job_writes_one_clean_file_per_accepted_file(spark, scratch):
     from helpers import GOOD_LOOKUP, lookup
 
     report = sub.standardize_csv_submissions_job(spark, _files_df(spark), plan_lookup(lookup(spark, GOOD_LOOKUP)), scratch)
-    assert (report.accepted_files, report.rejected_files) == (4, 1)
+    assert (report.accepted_files, report.rejected_files) == (5, 1)
     folders = sorted(d for d in os.listdir(report.output_path) if d.startswith("batch_id="))
-    assert folders == ["batch_id=1", "batch_id=2", "batch_id=3", "batch_id=5"]
+    assert folders == ["batch_id=1", "batch_id=2", "batch_id=3", "batch_id=5", "batch_id=6"]
     part = [f for f in os.listdir(os.path.join(report.output_path, "batch_id=1")) if f.startswith("part")]
     assert len(part) == 1
     text = open(os.path.join(report.output_path, "batch_id=1", part[0]), "rb").read().decode("utf-8")
