@@ -126,3 +126,27 @@ SELECT org_code, count(*) FILTER (WHERE delay > 86400) AS late_rows,
        max(delay) / 3600.0 AS max_delay_hours
 FROM d GROUP BY org_code HAVING count(*) FILTER (WHERE delay > 86400) > 0
 """
+
+
+def set_aside_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per organisation, rows naming no person (null or blank person_ref).
+
+    Such rows are standardized but cannot take part in version tracking or
+    the per-person merge; a high share points at a sender's extract setup.
+    """
+    rows = distinct_rows(read_table(spark, tables_dir, PERSON_ROWS).select("row_id", "org_code", "person_ref"))
+    return rows.groupBy("org_code").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(person_key().isNull()).alias("set_aside"),
+    ).select(
+        "org_code", "rows", "set_aside", (F.col("set_aside") / F.col("rows")).alias("set_aside_share")
+    )
+
+
+SET_ASIDE_ROWS_SQL = """
+WITH d AS (SELECT DISTINCT row_id, org_code, person_ref FROM person_rows)
+SELECT org_code, count(*) AS rows,
+       count(*) FILTER (WHERE person_ref IS NULL OR trim(person_ref) = '') AS set_aside,
+       count(*) FILTER (WHERE person_ref IS NULL OR trim(person_ref) = '') / count(*) AS set_aside_share
+FROM d GROUP BY org_code
+"""

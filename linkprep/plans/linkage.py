@@ -64,3 +64,17 @@ def person_match_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def field_match_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """m and u probabilities and weights per standardized field."""
     return linkage.agreement_probabilities(standardized_distinct(spark, tables_dir), WEIGHTED_FIELDS)
+
+
+def person_match_cluster_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many clusters of each size the two match rules produce.
+
+    Large clusters usually mean a match rule is too loose for some common
+    name; the distribution is the first thing to check before linking.
+    """
+    clusters = person_match_clusters(spark, tables_dir)
+    per_cluster = clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return per_cluster.groupBy("cluster_size").agg(
+        F.count(F.lit(1)).alias("clusters"),
+        (F.count(F.lit(1)) * F.col("cluster_size")).alias("rows"),
+    )

@@ -215,3 +215,9 @@ def standardized_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standardized records of every accepted submission."""
     lookup = std.prepared_lookup(read_table(spark, tables_dir, NAME_GROUPS))
     return standardize_records(accepted_records(_files(spark, tables_dir)), lookup)
+
+
+def rejected_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Submitted files refused by the header check, with the inputs they lack."""
+    checked = csv_text.header_check(csv_text.file_records(_files(spark, tables_dir)))
+    return checked.where(~F.col("ok")).select("batch_id", "path", "missing")

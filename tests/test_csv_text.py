@@ -107,3 +107,9 @@ def test_clean_csv_round_trip_is_exact(spark, scratch):
     assert (back["3"].b, back["3"].c) == ("   ", "plain")
     first_line = raw.split(b"\r\n")[0]
     assert first_line == b"a,b,c,id"
+
+
+def test_rejected_files_are_the_failed_header_checks(spark, small_tables):
+    rejected = {r.batch_id: r.missing for r in sub.rejected_csv_files(spark, small_tables).collect()}
+    checks = sub.input_contract(spark, small_tables).collect()
+    assert rejected == {r.batch_id: r.missing for r in checks if not r.ok}

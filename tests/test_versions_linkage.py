@@ -133,3 +133,16 @@ def test_match_weights_are_probabilities(spark):
     for w in weights:
         assert w.m_prob is None or 0 <= w.m_prob <= 1
         assert 0 <= w.u_prob <= 1
+
+
+def test_cluster_sizes_sum_to_nodes(spark, small_tables):
+    from linkprep.plans import linkage as plans
+
+    sizes = plans.person_match_cluster_sizes(spark, small_tables).collect()
+    clusters = plans.person_match_clusters(spark, small_tables)
+    assert sum(r.rows for r in sizes) == clusters.count()
+    assert all(r.rows == r.clusters * r.cluster_size for r in sizes)
+    want = {}
+    for r in clusters.select("cluster_id", "cluster_size").distinct().collect():
+        want[r.cluster_size] = want.get(r.cluster_size, 0) + 1
+    assert {r.cluster_size: r.clusters for r in sizes} == want
