@@ -52,8 +52,10 @@ def distinct_rows(person_rows: DataFrame) -> DataFrame:
     """One row per ``row_id``.
 
     A replayed landing repeats the whole row under the same ``row_id``, so
-    any copy will do.  ``dropDuplicates`` plans as a hash aggregate with a
-    map-side partial step, so even a row_id replayed very often is combined
-    before the shuffle; columns not used downstream are pruned from it.
+    removing exact copies leaves one row per id.  Callers project the
+    columns they need first; the de-duplication then groups on those columns
+    only and plans as a hash aggregate with a map-side partial step, so even
+    a row replayed very often is combined before the shuffle and no sort is
+    needed.
     """
-    return person_rows.dropDuplicates(["row_id"])
+    return person_rows.distinct()
