@@ -6,6 +6,9 @@ import csv
 import io
 import os
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from linkprep.plans import submissions as sub
 from linkprep.sources import csv_io, csv_text
 
@@ -113,3 +116,30 @@ def test_rejected_files_are_the_failed_header_checks(spark, small_tables):
     rejected = {r.batch_id: r.missing for r in sub.rejected_csv_files(spark, small_tables).collect()}
     checks = sub.input_contract(spark, small_tables).collect()
     assert rejected == {r.batch_id: r.missing for r in checks if not r.ok}
+
+
+# Field text mixing the characters that need quoting with plain ones.
+FIELD_TEXT = st.text(st.sampled_from(list('ab ,"\r\n\tZé')), max_size=8)
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.integers(min_value=2, max_value=4).flatmap(
+        lambda n: st.tuples(st.just(n), st.lists(st.lists(FIELD_TEXT, min_size=n, max_size=n), max_size=6))
+    ),
+    st.sampled_from(["\r\n", "\n"]),
+    st.booleans(),
+)
+def test_round_trip_of_python_written_files(spark, table, line_end, bom):
+    n, rows = table
+    header = ["name_first_middle", "name_last", "mob", "yob"][: max(n, 2)] + [f"x{i}" for i in range(n - 4)]
+    header = header[:n]
+    buffer = io.StringIO(newline="")
+    writer = csv.writer(buffer, lineterminator=line_end)
+    writer.writerow(header)
+    writer.writerows(rows)
+    text = ("﻿" if bom else "") + buffer.getvalue()
+    files = spark.createDataFrame([(1, "f.csv", bytearray(text.encode("utf-8")))], "batch_id bigint, path string, content binary")
+    parsed = csv_text.data_records(csv_text.file_records(files)).orderBy("record_no").collect()
+    assert [list(r.header) for r in parsed[:1]] in ([], [header])
+    assert [list(r.fields) for r in parsed] == rows
