@@ -3,8 +3,8 @@
 Nothing here enumerates all pairs of a group: group statistics are computed
 with aggregates (pair counts follow from group sizes), clusters are found by
 label propagation over row-to-key memberships, and the only pair output is
-the cross-organisation candidate list itself, produced by an equi-join
-restricted to blocks that can yield such pairs.
+the cross-organisation candidate list itself, produced by an equi-join on
+(block, organisation pair) that never forms a same-organisation pair.
 """
 
 from __future__ import annotations
@@ -54,41 +54,60 @@ def block_sizes(clean: DataFrame) -> DataFrame:
 def cross_org_pairs(clean: DataFrame) -> DataFrame:
     """Unordered pairs of rows from different organisations sharing a block.
 
-    Only blocks holding at least two organisations take part in the
-    self-join; adaptive execution splits blocks that are much larger than
-    the rest.
+    The join never forms a pair of two rows of the same organisation: each
+    row is copied once per other organisation present in its block, keyed
+    by ``(block, lower org, higher org)``, and rows of the lower
+    organisation meet rows of the higher one only.  A row gets one copy per
+    other organisation and takes part in at least that many pairs, so the
+    work is bounded by the size of the result even when one organisation
+    dominates a block.  The per-block organisation lists are bounded by the
+    number of senders.
     """
     rows = clean.where(_filled(*BLOCK)).select(*BLOCK, "row_id", "org_code", "month", "complete")
-    multi_org = (
+    block_orgs = (
         rows.groupBy(*BLOCK)
-        .agg(F.countDistinct("org_code").alias("__orgs"))
-        .where(F.col("__orgs") > 1)
-        .drop("__orgs")
+        .agg(F.collect_set("org_code").alias("__orgs"))
+        .where(F.size("__orgs") > 1)
     )
-    eligible = rows.join(multi_org, BLOCK, "left_semi")
-    a = eligible.select(
+    spread_out = rows.join(block_orgs, BLOCK).select(
         *BLOCK,
-        F.col("row_id").alias("row_id_a"),
-        F.col("org_code").alias("org_a"),
-        F.col("month").alias("month_a"),
-        F.col("complete").alias("complete_a"),
+        "row_id",
+        "org_code",
+        "month",
+        "complete",
+        F.explode(F.array_remove("__orgs", F.col("org_code"))).alias("__other"),
     )
-    b = eligible.select(
+    keyed = spread_out.select(
         *BLOCK,
-        F.col("row_id").alias("row_id_b"),
-        F.col("org_code").alias("org_b"),
-        F.col("month").alias("month_b"),
-        F.col("complete").alias("complete_b"),
-    )
-    pairs = a.join(b, BLOCK).where(
-        (F.col("row_id_a") < F.col("row_id_b")) & (F.col("org_a") != F.col("org_b"))
-    )
+        F.least("org_code", "__other").alias("__lo"),
+        F.greatest("org_code", "__other").alias("__hi"),
+        (F.col("org_code") < F.col("__other")).alias("__is_lo"),
+        "row_id",
+        "month",
+        "complete",
+    )
+    key = [*BLOCK, "__lo", "__hi"]
+    lo = keyed.where(F.col("__is_lo")).select(
+        *key,
+        F.col("row_id").alias("__id_l"),
+        F.col("month").alias("__month_l"),
+        F.col("complete").alias("__complete_l"),
+    )
+    hi = keyed.where(~F.col("__is_lo")).select(
+        *key,
+        F.col("row_id").alias("__id_h"),
+        F.col("month").alias("__month_h"),
+        F.col("complete").alias("__complete_h"),
+    )
+    pairs = lo.join(hi, key)
     return pairs.select(
-        "row_id_a",
-        "row_id_b",
+        F.least("__id_l", "__id_h").alias("row_id_a"),
+        F.greatest("__id_l", "__id_h").alias("row_id_b"),
         *BLOCK,
-        ((F.col("month_a") != "") & (F.col("month_a") == F.col("month_b"))).alias("same_month"),
-        (F.col("complete_a") == F.col("complete_b")).alias("same_complete"),
+        ((F.col("__month_l") != "") & (F.col("__month_l") == F.col("__month_h"))).alias(
+            "same_month"
+        ),
+        (F.col("__complete_l") == F.col("__complete_h")).alias("same_complete"),
     )
 
 

@@ -146,3 +146,17 @@ def test_cluster_sizes_sum_to_nodes(spark, small_tables):
     for r in clusters.select("cluster_id", "cluster_size").distinct().collect():
         want[r.cluster_size] = want.get(r.cluster_size, 0) + 1
     assert {r.cluster_size: r.clusters for r in sizes} == want
+
+
+def test_pairs_in_a_block_dominated_by_one_organisation(spark):
+    # One block: 200 rows from organisation A, 2 from B and 1 from C.
+    rows = [(i, "A", f"a{i}", "Kit", "Lee", "1", "1980") for i in range(200)]
+    rows += [(1000, "B", "b0", "Kit", "Lee", "1", "1980"), (1001, "B", "b1", "Chris", "Lee", "", "1980")]
+    rows += [(2000, "C", "c0", "Kit", "Lee", "2", "1980")]
+    clean = std.standardize(people(spark, rows), plan_lookup(lookup(spark, GOOD_LOOKUP)))
+    pairs = linkage.cross_org_pairs(clean).collect()
+    assert len(pairs) == 200 * 2 + 200 * 1 + 2 * 1
+    assert len({(p.row_id_a, p.row_id_b) for p in pairs}) == len(pairs)
+    assert all(p.row_id_a < p.row_id_b for p in pairs)
+    sizes = linkage.block_sizes(clean).collect()
+    assert [(s.rows, s.orgs, s.cross_org_pairs) for s in sizes] == [(203, 3, 602)]
