@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkprep.session import ensure_checkpoint_dir
+from linkprep.session import materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id puts the partition id above bit 33
 
@@ -45,10 +45,9 @@ def positions_within_groups(
     its partition plus the row count of all earlier partitions (a table of
     one row per partition).  A group's first and last positions are then a
     partial aggregate, and the position within the group is the difference.
-    The sorted, numbered rows are checkpointed so that a lost executor
-    cannot renumber them.
+    The sorted, numbered rows are written to the shared folder once, so a
+    lost executor cannot renumber them.
     """
-    ensure_checkpoint_dir(df.sparkSession)
     keys = [*group_cols, *order_cols]
     sorted_rows = df.repartitionByRange(*[F.col(c) for c in keys]).sortWithinPartitions(*keys)
     mono = F.monotonically_increasing_id()
@@ -56,7 +55,8 @@ def positions_within_groups(
         "*",
         F.shiftright(mono, _LOCAL_BITS).alias("__part"),
         (mono - F.shiftleft(F.shiftright(mono, _LOCAL_BITS), _LOCAL_BITS)).alias("__local"),
-    ).checkpoint(eager=True)
+    )
+    numbered = materialize(numbered, "numbered-rows")
     sizes = numbered.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     # One row per partition: a proven small table, safe to broadcast.
     offsets = sizes.select(

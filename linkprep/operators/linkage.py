@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkprep.session import ensure_checkpoint_dir
+from linkprep.session import materialize
 
 BLOCK = ["given_nickname", "family", "year"]
 
@@ -158,12 +158,13 @@ def connected_components(nodes: DataFrame, members: DataFrame, checkpoint: bool
     ``nodes`` holds ``row_id``; ``members`` holds ``row_id, key`` edges of a
     bipartite row-key graph.  Labels are propagated row -> key -> row with
     minimum aggregates (partial, so hot keys are combined map-side) until no
-    label changes; each round is checkpointed to cut the lineage.
+    label changes; each round is written to the shared folder to cut the lineage.  Only rows
+    holding a shared key take part in the rounds; every other node is a
+    component of its own.
     """
-    ensure_checkpoint_dir(members.sparkSession)
     if checkpoint:
-        members = members.checkpoint(eager=True)
-    labels = nodes.select("row_id", F.col("row_id").alias("label"))
+        members = materialize(members, "match-keys")
+    labels = members.select("row_id").distinct().select("row_id", F.col("row_id").alias("label"))
     while True:
         key_labels = (
             members.join(labels, "row_id").groupBy("key").agg(F.min("label").alias("key_label"))
@@ -173,16 +174,19 @@ def connected_components(nodes: DataFrame, members: DataFrame, checkpoint: bool
             .groupBy("row_id")
             .agg(F.min("key_label").alias("offer"))
         )
-        updated = labels.join(offered, "row_id", "left").select(
+        updated = labels.join(offered, "row_id").select(
             "row_id",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("changed"),
+            F.least(F.col("label"), F.col("offer")).alias("label"),
+            (F.col("offer") < F.col("label")).alias("changed"),
         )
         if checkpoint:
-            updated = updated.checkpoint(eager=True)
+            updated = materialize(updated, "component-labels")
         labels = updated.select("row_id", "label")
         if updated.where(F.col("changed")).isEmpty():
-            return labels
+            break
+    return nodes.join(labels, "row_id", "left").select(
+        "row_id", F.coalesce(F.col("label"), F.col("row_id")).alias("label")
+    )
 
 
 def cluster_sizes(labels: DataFrame) -> DataFrame:

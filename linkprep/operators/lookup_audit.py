@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkprep.session import ensure_checkpoint_dir
+from linkprep.session import materialize
 from linkprep.sources.nicknames import lookup_entries
 
 # A well-formed lookup name: one or more of the letters a to z, nothing else.
@@ -101,7 +101,6 @@ def chain_resolution(
     has already visited (a cycle; the final group is then the smallest name
     of the cycle).
     """
-    ensure_checkpoint_dir(reduced.sparkSession)
     lookup = reduced.select(F.col("raw_name").alias("__k"), F.col("name_group").alias("__g"))
     if broadcast_lookup:
         lookup = F.broadcast(lookup)
@@ -145,7 +144,7 @@ def chain_resolution(
         walks = finished.unionByName(advanced)
         rounds += 1
         if rounds % checkpoint_every == 0:
-            walks = walks.checkpoint(eager=True)
+            walks = materialize(walks, "chain-walks")
     return walks.select(
         "raw_name",
         F.col("n").alias("final_group"),

@@ -28,7 +28,7 @@ from pyspark.sql.utils import AnalysisException
 
 from linkprep.operators import standardize as std
 from linkprep.operators import versions as ver
-from linkprep.session import ensure_checkpoint_dir, scratch_path
+from linkprep.session import materialize, scratch_path
 from linkprep.sources.nicknames import LookupPlan
 from linkprep.sources.tables import NAME_GROUPS, PERSON_ROWS, SUBMISSIONS, distinct_rows, read_table
 
@@ -125,8 +125,7 @@ def merge_step(
             chosen = chosen.orderBy("received_at", "batch_id").limit(max_batches)
     else:
         chosen = batches.select("batch_id", "received_at")
-    ensure_checkpoint_dir(chosen.sparkSession)
-    chosen = chosen.checkpoint(eager=True)
+    chosen = materialize(chosen, "merge-batches")
     chosen_batches = chosen.count()
     if chosen_batches == 0:
         return None

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkprep.operators import linkage
 from linkprep.operators import standardize as std
 from linkprep.plans.intake import person_key
-from linkprep.session import ensure_checkpoint_dir
+from linkprep.session import materialize
 from linkprep.sources.tables import NAME_GROUPS, PERSON_ROWS, distinct_rows, read_table
 
 # Standardized fields whose agreement weights are learned.
@@ -49,13 +49,12 @@ def within_org_duplicate_people(spark: SparkSession, tables_dir: str) -> DataFra
 
 def person_match_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transitive clusters of rows linked by either exact match rule."""
-    ensure_checkpoint_dir(spark)
     # Standardize once: nodes and memberships both come from this narrow table.
-    clean = (
+    clean = materialize(
         standardized_distinct(spark, tables_dir)
         .where((F.col("complete") != "") & (F.col("year") != ""))
-        .select("row_id", "complete", "year", "given_nickname", "family", "month")
-        .checkpoint(eager=True)
+        .select("row_id", "complete", "year", "given_nickname", "family", "month"),
+        "match-fields",
     )
     labels = linkage.connected_components(clean.select("row_id"), linkage.match_keys(clean))
     return linkage.cluster_sizes(labels)
