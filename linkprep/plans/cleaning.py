@@ -218,3 +218,79 @@ PASSTHROUGH_SQL = """
 SELECT DISTINCT row_id, batch_id, org_code, person_ref, note, extracted_at, loaded_at
 FROM person_rows
 """
+
+
+# Reference SQL (DuckDB) for the name cleaning.  The fold is stated with the
+# same character table as ``ascii_fold``; word splitting and the variants
+# use DuckDB's own regular expressions and list functions.
+def _fold_sql(col: str) -> str:
+    expansions, source, target, _ = text._fold_plan()
+    expanded = f"coalesce({col}, '')"
+    for ch, spelled in expansions:
+        expanded = f"replace({expanded}, '{ch}', '{spelled}')"
+    src = source.replace("'", "''")
+    dst = target.replace("'", "''")
+    return f"regexp_replace(translate({expanded}, '{src}', '{dst}'), '[^\\x00-\\x7F]', '', 'g')"
+
+
+def _clean_sql(col: str) -> str:
+    return f"regexp_replace(lower({_fold_sql(col)}), '[^a-z ]', '', 'g')"
+
+
+def _words_sql(col: str) -> str:
+    return f"regexp_extract_all({_clean_sql(col)}, '[a-z]+')"
+
+
+ASCII_FOLD_SQL = f"""
+SELECT DISTINCT row_id, {_fold_sql('name_first_middle')} AS given_ascii,
+       {_fold_sql('name_last')} AS family_ascii
+FROM person_rows
+"""
+
+CLEAN_NAME_SQL = f"""
+SELECT DISTINCT row_id, {_clean_sql('name_first_middle')} AS given_clean,
+       {_clean_sql('name_last')} AS family_clean
+FROM person_rows
+"""
+
+COMPLETE_NAME_SQL = f"""
+SELECT DISTINCT row_id,
+       replace({_clean_sql('name_first_middle')}, ' ', '') || replace({_clean_sql('name_last')}, ' ', '') AS complete
+FROM person_rows
+"""
+
+_WORDS_CTE = f"""
+WITH w AS (SELECT DISTINCT row_id, {_words_sql('name_first_middle')} AS words FROM person_rows)
+"""
+
+GIVEN_WORDS_SQL = _WORDS_CTE + "SELECT row_id, words FROM w"
+
+GIVEN_FIRST_WORD_SQL = _WORDS_CTE + "SELECT row_id, coalesce(words[1], '') AS given_first_word FROM w"
+
+GIVEN_FINAL_WORD_SQL = (
+    _WORDS_CTE
+    + "SELECT row_id, CASE WHEN len(words) > 1 THEN words[len(words)] ELSE '' END AS given_final_word FROM w"
+)
+
+GIVEN_ALL_BUT_FIRST_SQL = (
+    _WORDS_CTE
+    + "SELECT row_id, CASE WHEN len(words) > 1 THEN array_to_string(words[2:], '') ELSE '' END"
+    + " AS given_all_but_first FROM w"
+)
+
+GIVEN_ALL_BUT_FINAL_SQL = (
+    _WORDS_CTE
+    + "SELECT row_id, CASE WHEN len(words) > 1 THEN array_to_string(words[1:len(words) - 1], '') ELSE '' END"
+    + " AS given_all_but_final FROM w"
+)
+
+GIVEN_MIDDLE_INITIAL_SQL = (
+    _WORDS_CTE
+    + "SELECT row_id, CASE WHEN len(words) > 1 THEN left(words[2], 1) ELSE '' END AS given_middle_initial FROM w"
+)
+
+GIVEN_FINAL_INITIAL_SQL = (
+    _WORDS_CTE
+    + "SELECT row_id, CASE WHEN len(words) > 1 THEN left(words[len(words)], 1) ELSE '' END"
+    + " AS given_final_initial FROM w"
+)

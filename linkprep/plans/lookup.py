@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkprep.functions import text, variants
+from linkprep.plans import cleaning
 from linkprep.operators import lookup_audit as audit
 from linkprep.operators import standardize as std
 from linkprep.sources.nicknames import plan_lookup, read_nicknames
@@ -193,3 +194,37 @@ SELECT 'chain' AS rule, name, mapped_to AS detail FROM ({CHAIN_FINDINGS_SQL})
 UNION ALL SELECT 'format', name, role FROM ({FORMAT_FINDINGS_SQL})
 UNION ALL SELECT 'duplicate_key', raw_name, winner FROM ({DUPLICATE_KEYS_SQL})
 """
+
+_FIRST_WORDS_SQL = f"""
+SELECT DISTINCT row_id, org_code,
+       coalesce({cleaning._words_sql('name_first_middle')}[1], '') AS given_first_word
+FROM person_rows
+"""
+
+NICKNAME_ASSIGNMENTS_SQL = f"""
+WITH f AS ({_FIRST_WORDS_SQL}), l AS ({NICKNAMES_SQL})
+SELECT f.row_id, f.given_first_word,
+       replace(coalesce(l.name_group, f.given_first_word), ' ', '') AS given_nickname
+FROM f LEFT JOIN l ON f.given_first_word = l.raw_name
+"""
+
+HIT_RATE_SQL = f"""
+WITH f AS ({_FIRST_WORDS_SQL}), l AS ({NICKNAMES_SQL}),
+j AS (SELECT f.org_code, f.given_first_word <> '' AS has_word,
+             f.given_first_word <> '' AND l.raw_name IS NOT NULL AS hit
+      FROM f LEFT JOIN l ON f.given_first_word = l.raw_name)
+SELECT org_code, count(*) AS rows, count(*) FILTER (WHERE has_word) AS with_first_word,
+       count(*) FILTER (WHERE hit) AS hits,
+       CASE WHEN count(*) FILTER (WHERE has_word) > 0
+            THEN (count(*) FILTER (WHERE hit)) / (count(*) FILTER (WHERE has_word)) END AS hit_share
+FROM j GROUP BY org_code
+"""
+
+UNMATCHED_FIRST_WORDS_SQL = f"""
+WITH f AS ({_FIRST_WORDS_SQL}), l AS ({NICKNAMES_SQL}),
+c AS (SELECT given_first_word AS word, count(*) AS rows FROM f
+      WHERE given_first_word <> '' AND given_first_word NOT IN (SELECT raw_name FROM l)
+      GROUP BY 1)
+SELECT word, rows, CAST(row_number() OVER (ORDER BY rows DESC, word) AS INTEGER) AS rank
+FROM c ORDER BY rows DESC, word LIMIT 100
+"""

@@ -164,3 +164,18 @@ SELECT 'month' AS field, month AS value, count(*) AS rows FROM d GROUP BY month
 UNION ALL
 SELECT 'year', year, count(*) FROM d GROUP BY year
 """
+
+GIVEN_WORD_COUNT_PROFILE_SQL = f"""
+WITH w AS (SELECT DISTINCT row_id, org_code, {cleaning._words_sql('name_first_middle')} AS words
+           FROM person_rows)
+SELECT org_code, CAST(len(words) AS INTEGER) AS n_words, count(*) AS rows FROM w GROUP BY 1, 2
+"""
+
+TOP_FAMILY_NAMES_SQL = f"""
+WITH d AS (SELECT DISTINCT row_id, org_code,
+                  replace({cleaning._clean_sql('name_last')}, ' ', '') AS family FROM person_rows),
+c AS (SELECT org_code, family, count(*) AS rows FROM d WHERE family <> '' GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY org_code ORDER BY rows DESC, family) AS INTEGER) AS rank
+      FROM c)
+SELECT org_code, rank, family, rows FROM r WHERE rank <= 10
+"""
