@@ -294,3 +294,32 @@ GIVEN_FINAL_INITIAL_SQL = (
     + "SELECT row_id, CASE WHEN len(words) > 1 THEN left(words[len(words)], 1) ELSE '' END"
     + " AS given_final_initial FROM w"
 )
+
+
+def standardized_rows_sql(source: str = "person_rows") -> str:
+    """DuckDB SQL for the standardized rows of ``source`` (all columns kept)."""
+    return f"""
+WITH l AS (SELECT coalesce(raw_name, '') AS raw_name,
+                  arg_max(coalesce(name_group, ''), entry_no) AS name_group
+           FROM name_groups GROUP BY 1),
+b AS (SELECT *, {_clean_sql('name_first_middle')} AS __g, {_clean_sql('name_last')} AS __f,
+             {_range_sql('mob', 1, 12)} AS month, {_range_sql('yob', 1902, 2010)} AS year
+      FROM {source}),
+w AS (SELECT *, regexp_extract_all(__g, '[a-z]+') AS __w FROM b),
+s AS (SELECT * EXCLUDE (name_first_middle, name_last, mob, yob, __g, __f, __w),
+             replace(__g, ' ', '') AS given, replace(__f, ' ', '') AS family,
+             replace(__g, ' ', '') || replace(__f, ' ', '') AS complete,
+             coalesce(__w[1], '') AS given_first_word,
+             CASE WHEN len(__w) > 1 THEN __w[len(__w)] ELSE '' END AS given_final_word,
+             CASE WHEN len(__w) > 1 THEN array_to_string(__w[2:], '') ELSE '' END AS given_all_but_first,
+             CASE WHEN len(__w) > 1 THEN array_to_string(__w[1:len(__w) - 1], '') ELSE '' END
+               AS given_all_but_final,
+             CASE WHEN len(__w) > 1 THEN left(__w[2], 1) ELSE '' END AS given_middle_initial,
+             CASE WHEN len(__w) > 1 THEN left(__w[len(__w)], 1) ELSE '' END AS given_final_initial
+      FROM w)
+SELECT s.*, replace(coalesce(l.name_group, s.given_first_word), ' ', '') AS given_nickname
+FROM s LEFT JOIN l ON s.given_first_word = l.raw_name
+"""
+
+
+STANDARDIZED_LAYOUT_SQL = standardized_rows_sql("(SELECT DISTINCT * FROM person_rows)")

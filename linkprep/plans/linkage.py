@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkprep.operators import linkage
+from linkprep.plans import cleaning
 from linkprep.operators import standardize as std
 from linkprep.plans.intake import person_key
 from linkprep.session import materialize
@@ -77,3 +78,36 @@ def person_match_cluster_sizes(spark: SparkSession, tables_dir: str) -> DataFram
         F.count(F.lit(1)).alias("clusters"),
         (F.count(F.lit(1)) * F.col("cluster_size")).alias("rows"),
     )
+
+
+_STANDARDIZED_DISTINCT_SQL = (
+    "SELECT *, CASE WHEN trim(person_ref) <> '' THEN trim(person_ref) END AS person_key FROM ("
+    + cleaning.standardized_rows_sql("(SELECT DISTINCT * FROM person_rows)")
+    + ")"
+)
+
+EXACT_MATCH_GROUPS_SQL = f"""
+WITH s AS ({_STANDARDIZED_DISTINCT_SQL})
+SELECT complete, month, year, count(*) AS rows, count(DISTINCT org_code) AS orgs,
+       count(DISTINCT CASE WHEN person_key IS NOT NULL THEN (org_code, person_key) END) AS persons
+FROM s WHERE complete <> '' AND year <> ''
+GROUP BY 1, 2, 3 HAVING count(DISTINCT org_code) >= 2
+"""
+
+BLOCK_SIZES_SQL = f"""
+WITH s AS ({_STANDARDIZED_DISTINCT_SQL}),
+o AS (SELECT given_nickname, family, year, org_code, count(*) AS n FROM s
+      WHERE given_nickname <> '' AND family <> '' AND year <> '' GROUP BY 1, 2, 3, 4)
+SELECT given_nickname, family, year, sum(n)::BIGINT AS rows, count(*) AS orgs,
+       (sum(n) * (sum(n) - 1) / 2)::BIGINT AS pairs,
+       ((sum(n) * sum(n) - sum(n * n)) / 2)::BIGINT AS cross_org_pairs
+FROM o GROUP BY 1, 2, 3
+"""
+
+WITHIN_ORG_DUPLICATES_SQL = f"""
+WITH s AS ({_STANDARDIZED_DISTINCT_SQL}),
+k AS (SELECT DISTINCT org_code, complete, month, year, person_key FROM s
+      WHERE complete <> '' AND month <> '' AND year <> '' AND person_key IS NOT NULL)
+SELECT org_code, complete, month, year, count(*) AS persons, list_sort(list(person_key)) AS person_keys
+FROM k GROUP BY 1, 2, 3, 4 HAVING count(*) >= 2
+"""

@@ -179,3 +179,13 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY org_code ORDER BY rows DESC
       FROM c)
 SELECT org_code, rank, family, rows FROM r WHERE rank <= 10
 """
+
+BLANK_PROFILE_SQL = (
+    "WITH s AS (" + cleaning.standardized_rows_sql("(SELECT DISTINCT * FROM person_rows)") + ")\n"
+    + "\nUNION ALL\n".join(
+        f'SELECT org_code, \'{c}\' AS "column", count(*) AS rows,'
+        f" count(*) FILTER (WHERE {c} = '') AS blank,"
+        f" (count(*) FILTER (WHERE {c} = '')) / count(*) AS blank_share FROM s GROUP BY org_code"
+        for c in std.OUTPUT_COLUMNS
+    )
+)
