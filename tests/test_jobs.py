@@ -89,3 +89,15 @@ def test_people_csv_read_from_files(spark, scratch):
     files = csv_io.read_people_csv_paths(spark, folder).selectExpr("7L AS batch_id", "path", "content")
     rows = sub.parse_submissions(files).collect()
     assert [(r.name_first_middle, r.extra["id"]) for r in rows] == [("Lee, Ann", "  07")]
+
+
+def test_distinct_rows_keep_one_row_per_row_id(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from linkprep.sources.tables import PERSON_ROWS, distinct_rows, read_table
+
+    for folder in ("odd", "sf0.01"):
+        rows = read_table(spark, os.path.join(data_root, folder), PERSON_ROWS)
+        unique = distinct_rows(rows)
+        assert unique.count() == rows.select("row_id").distinct().count()
+        assert unique.groupBy("row_id").count().where(F.col("count") > 1).count() == 0
