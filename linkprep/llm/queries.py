@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkprep.llm.benchmark_leaks import benchmark_leaks as leaked_items
 from linkprep.llm.mixing import mixed_documents
+from linkprep.llm.near_duplicates import near_duplicates as joined_near_duplicates
+from linkprep.llm.nearest_vectors import nearest_vectors as found_neighbours
+from linkprep.llm.quality import GOOD_SCORE, QualityModel, fit_quality, quality_score
 from linkprep.llm.secrets import find_secrets
 from linkprep.llm.token_files import encoded_documents
 from linkprep.llm.url_filter import blank_pages, judge_urls
@@ -50,3 +54,36 @@ def secret_finds(spark: SparkSession, tables: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Mix all documents to the target weights, each at most four times."""
     return mixed_documents(spark.read.parquet(table_path(tables, "documents")))
+
+
+def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Join all documents that share four fifths of their five-word runs."""
+    return joined_near_duplicates(spark.read.parquet(table_path(tables, "documents")))
+
+
+def held_out(doc_id: Column) -> Column:
+    """The fifth of the documents whose labels no model may see."""
+    return F.crc32(doc_id.cast("string")) % 5 == 0
+
+
+def learned_quality(spark: SparkSession, tables: str) -> QualityModel:
+    """The quality model of a folder's labels, without those held out."""
+    labels = spark.read.parquet(table_path(tables, "labels"))
+    return fit_quality(spark.read.parquet(table_path(tables, "documents")), labels.filter(~held_out(F.col("doc_id"))))
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Score the quality of all documents."""
+    docs = spark.read.parquet(table_path(tables, "documents"))
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), quality_score(docs, learned_quality(spark, tables)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Find the benchmark's items in all documents."""
+    return leaked_items(spark.read.parquet(table_path(tables, "documents")), spark.read.parquet(table_path(tables, "benchmark")))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The nearest vectors of every twentieth embedding."""
+    return found_neighbours(spark.read.parquet(table_path(tables, "embeddings")), F.col("vec_id") % 20 == 0)
