@@ -12,6 +12,7 @@ from linkprep.llm.mixing import mixed_documents
 from linkprep.llm.near_duplicates import near_duplicates as joined_near_duplicates
 from linkprep.llm.nearest_vectors import nearest_vectors as found_neighbours
 from linkprep.llm.quality import GOOD_SCORE, QualityModel, fit_quality, quality_score
+from linkprep.llm.repeated_spans import repeated_spans as cut_repeats
 from linkprep.llm.secrets import find_secrets
 from linkprep.llm.token_files import encoded_documents
 from linkprep.llm.url_filter import blank_pages, judge_urls
@@ -87,3 +88,8 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The nearest vectors of every twentieth embedding."""
     return found_neighbours(spark.read.parquet(table_path(tables, "embeddings")), F.col("vec_id") % 20 == 0)
+
+
+def repeated_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Cut from all documents the passages that an earlier document has."""
+    return cut_repeats(spark.read.parquet(table_path(tables, "documents")))

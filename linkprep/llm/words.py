@@ -17,7 +17,7 @@ IN_WORD = np.array([chr(i).isalnum() or i > 127 for i in range(256)])
 
 
 @cache
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers_of_base(size: int) -> tuple[np.ndarray, np.ndarray]:
     """The powers of the base and of its inverse, for at least ``size`` places."""
     return tuple(np.cumprod(np.full(size, base, np.uint64)) for base in (BASE, pow(BASE, -1, 1 << 64)))
 
@@ -39,7 +39,7 @@ def word_codes(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
     inside = IN_WORD[data]
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, stops = edges[::2], edges[1::2]
-    powers, inverses = (each[: len(data)] for each in _powers(1 << max(16, int(len(data)).bit_length())))
+    powers, inverses = (each[: len(data)] for each in powers_of_base(1 << max(16, int(len(data)).bit_length())))
     sums = np.cumsum(data * powers)
     codes = stirred((sums[stops - 1] - sums[starts - 1]) * inverses[starts])
     ends = np.searchsorted(starts, np.cumsum([len(part) for part in parts]) + 1)
