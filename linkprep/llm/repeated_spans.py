@@ -42,10 +42,11 @@ from linkprep.llm.words import powers_of_base, stirred
 
 LENGTH = 50
 TOKEN = 20
-SEGMENT = 1 << 21  # bytes hashed at once
-RANGE_BYTES = 1 << 27  # bytes of text for each range
+SEGMENT = 1 << 19  # bytes hashed at once
+BATCH_BYTES = 1 << 23  # bytes of text whose pieces are compared before they are sent
+RANGE_BYTES = 1 << 25  # bytes of text for each range
 MOST_FILTER_BITS = 1 << 30
-SORTED_AT_ONCE = 1 << 19
+SORTED_AT_ONCE = 1 << 17
 SAMPLED = 64  # anchors sampled from each part of their hashes
 PIECE = np.dtype([("anchor", "<u8"), ("doc_id", "<i8"), ("text", "<i8"), ("start", "<i8"), ("count", "<i4"), ("known", "<i4")])
 REPEATS = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("start", pa.int64()), ("count", pa.int64())])
@@ -59,12 +60,22 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``BATCH_BYTES`` of text."""
+    for batch in batches:
+        _, offsets = flat_bytes(batch.column("text"))
+        edges = np.unique(np.searchsorted(offsets, np.arange(0, offsets[-1] + BATCH_BYTES, BATCH_BYTES)))
+        for low, high in zip(edges, [*edges[1:], batch.num_rows]):
+            if high > low:
+                yield batch.slice(int(low), int(high - low))
+
+
 def anchored_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Neighbouring strings with one anchor: anchor, first start, count, content hash."""
     found = []
     for low in range(0, len(data) - LENGTH + 1, SEGMENT):
         part = data[low : low + SEGMENT + LENGTH - 1]
-        powers, inverses = powers_of_base(1 << 22)
+        powers, inverses = powers_of_base(2 * SEGMENT)
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(part * powers[: len(part)], out=sums[1:])
         least = stirred((sums[TOKEN:] - sums[:-TOKEN]) * inverses[: len(part) - TOKEN + 1])
@@ -93,7 +104,7 @@ def _anchor_parts(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     edges = np.array([i * (1 << 64) // parts for i in range(1, parts)], np.uint64)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             data, offsets = flat_bytes(batch.column("text"))
             anchor, start, _, _ = anchored_pieces(data, offsets)
             if not len(anchor):
@@ -132,7 +143,7 @@ def _sent_pieces(shipped: Broadcast, bits: int) -> Callable[[Iterator[pa.RecordB
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks, splitters = shipped.value
-        for batch in batches:
+        for batch in small_batches(batches):
             data, offsets = flat_bytes(batch.column("text"))
             anchor, start, count, content = anchored_pieces(data, offsets)
             place = (anchor >> np.uint64(64 - bits.bit_length() + 1)).astype(np.int64)
