@@ -25,6 +25,7 @@ import json
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from typing import Any
 
 import numpy as np
@@ -38,7 +39,8 @@ from linkprep.session import materialize, scratch_path
 
 MAGIC = b"TOKSHARD"
 SHARD_BYTES = 64 << 20  # ids of one shard; bounds what a reading task holds
-CACHED_WORDS = 500_000
+CACHED_WORDS = 400_000
+CLOSING_MARKS = ".,;:!?|$%&*#"
 SLACK = 2  # bits of a level for each of its keys
 MANIFEST = "part int, number int, path string, documents long, tokens long"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
@@ -47,28 +49,66 @@ DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
-    Valid for tokenizers that never merge across blanks and drop them, as
-    those with end-of-word marks do.
+    For tokenizers that split at blanks and drop them, split letters from marks,
+    and end each piece with a token that carries an end-of-word mark.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.kind = "<u2" if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+        vocabulary, suffix = self.tokenizer.get_vocab(), self.tokenizer.model.end_of_word_suffix
+        size = max(*vocabulary.values(), end_id) + 1
+        self.kind = "<u2" if size <= 1 << 16 else "<u4"
+        self.closes = np.zeros(size, bool)
+        self.closes[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.end = np.array([end_id], self.kind).tobytes()
-        self.known: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text with the end id, as little-endian bytes."""
-        words = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*words).difference(self.known)) if words else []
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = list(set().union(*words))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, self.kind).tobytes()
-        return [b"".join(map(self.known.__getitem__, each)) + self.end for each in words]
+        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
+            self.pieces.clear()
+        cut = {word: _cut(word) for word in set().union(*split).difference(self.words)}
+        self._learn([piece for piece in set().union(*cut.values()).difference(self.pieces) if piece])
+        for word, pieces in cut.items():
+            self.words[word] = b"".join(self.pieces[piece] for piece in pieces if piece)
+        return [b"".join(map(self.words.__getitem__, words)) + self.end for words in split]
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces: words of letters in long rows, others each for itself."""
+        rows = [piece for piece in pieces if piece.isalpha()]
+        others = [piece for piece in pieces if not piece.isalpha()]
+        for at in range(0, len(rows), 2000):
+            row = rows[at : at + 2000]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(row)], add_special_tokens=False)[0].ids, self.kind)
+            ends = np.flatnonzero(self.closes[ids]) + 1
+            if len(ends) != len(row):
+                others += row
+                continue
+            for piece, low, high in zip(row, [0, *ends[:-1].tolist()], ends.tolist()):
+                self.pieces[piece] = ids[low:high].tobytes()
+        for at in range(0, len(others), 2000):
+            row = others[at : at + 2000]
+            for piece, found in zip(row, self.tokenizer.encode_batch_fast(row, add_special_tokens=False)):
+                self.pieces[piece] = np.array(found.ids, self.kind).tobytes()
+
+
+def _cut(word: str) -> tuple[str, str]:
+    """A word's letters and its closing marks, or the word whole if it has others."""
+    letters = word.rstrip(CLOSING_MARKS)
+    if not letters.isalpha():
+        return word, ""
+    return letters.lower() if letters.isascii() else letters, word[len(letters) :]
+
+
+@lru_cache(1)
+def shared_encoder(tokenizer_json: str, end_id: int) -> WordEncoder:
+    """One encoder for all tasks of a worker, so that they share its words."""
+    return WordEncoder(tokenizer_json, end_id)
 
 
 def mixed(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -205,7 +245,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
     shipped = spark.sparkContext.broadcast(tokenizer_json)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number, shard = WordEncoder(shipped.value, end_id), TaskContext.get().partitionId(), 0, None
+        encoder, part, number, shard = shared_encoder(shipped.value, end_id), TaskContext.get().partitionId(), 0, None
 
         def closed() -> pa.RecordBatch:
             documents, tokens = shard.close()
