@@ -33,6 +33,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ RANGE_BYTES = 1 << 25  # bytes of text for each range
 MOST_FILTER_BITS = 1 << 30
 SORTED_AT_ONCE = 1 << 17
 SAMPLED = 64  # anchors sampled from each part of their hashes
-PIECE = np.dtype([("anchor", "<u8"), ("doc_id", "<i8"), ("text", "<i8"), ("start", "<i8"), ("count", "<i4"), ("known", "<i4")])
+PIECE = np.dtype([("anchor", "<u8"), ("doc_id", "<i8"), ("text", "<i4"), ("start", "<i4"), ("count", "<i4")])  # a repeat known already has a negative count
 REPEATS = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("start", pa.int64()), ("count", pa.int64())])
 
 
@@ -100,7 +101,10 @@ def anchored_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
 
 
 def _anchor_parts(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Anchors of each batch, dealt by their hashes; those of several documents twice."""
+    """Anchors of each batch, dealt by the first bits of their hashes; those of several documents twice.
+
+    The next 32 bits are enough for the filter.
+    """
     edges = np.array([i * (1 << 64) // parts for i in range(1, parts)], np.uint64)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +120,8 @@ def _anchor_parts(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
             several = np.minimum.reduceat(row, first) != np.maximum.reduceat(row, first)
             sent = np.repeat(anchor[first], 1 + several)
             cuts = np.searchsorted(sent, edges)
-            blobs = [(part, each.tobytes()) for part, each in enumerate(np.split(sent, cuts)) if len(each)]
+            short = (sent << np.uint64(parts.bit_length() - 1) >> np.uint64(32)).astype(np.uint32)
+            blobs = [(part, each.tobytes()) for part, each in enumerate(np.split(short, cuts)) if len(each)]
             yield pa.RecordBatch.from_arrays([pa.array(each) for each in zip(*blobs)], ["part", "anchors"])
 
     return deal
@@ -127,12 +132,13 @@ def _repeated_anchors(parts: int, bits: int) -> Callable[[pa.Table], pa.Table]:
 
     def count(table: pa.Table) -> pa.Table:
         part = table.column("part")[0].as_py()
-        anchors = np.concatenate([np.frombuffer(each.as_buffer(), np.uint64) for each in table.column("anchors")])
+        anchors = np.concatenate([np.frombuffer(each.as_buffer(), np.uint32) for each in table.column("anchors")])
         anchors.sort()
         again = anchors[1:][anchors[1:] == anchors[:-1]]
         marks = np.zeros(bits // parts, bool)
-        marks[(again >> np.uint64(64 - bits.bit_length() + 1)).astype(np.int64) - part * len(marks)] = True
-        sample = again[:: len(again) // SAMPLED + 1]
+        marks[again >> np.uint32(33 - len(marks).bit_length())] = True
+        own = parts.bit_length() - 1
+        sample = (again[:: len(again) // SAMPLED + 1].astype(np.uint64) << np.uint64(32 - own)) + np.uint64(part << (64 - own))
         return pa.table({"part": [part], "marks": [np.packbits(marks).tobytes()], "sample": [sample.tobytes()]}, pa.schema([("part", pa.int32()), ("marks", pa.binary()), ("sample", pa.binary())]))
 
     return count
@@ -157,17 +163,16 @@ def _sent_pieces(shipped: Broadcast, bits: int) -> Callable[[Iterator[pa.RecordB
             pieces["doc_id"] = batch.column("doc_id").to_numpy()[row]
             pieces["text"] = batch.column("text_hash").to_numpy()[row]
             order = np.lexsort([pieces["doc_id"], content, anchor])
-            pieces, content, start = pieces[order], content[order], start[order]
+            pieces, content, start, count = pieces[order], content[order], start[order], count[order]
             first = np.concatenate([[True], (content[1:] != content[:-1]) | (pieces["anchor"][1:] != pieces["anchor"][:-1])])
-            least = pieces["doc_id"][first][np.cumsum(first) - 1]
-            pieces["known"] = pieces["doc_id"] > least  # repeats of a piece that is sent anyway
-            sizes = np.where(pieces["known"], 0, pieces["count"] + LENGTH - 1)
-            ends = np.cumsum(sizes)
-            strings = data[np.repeat(start - ends + sizes, sizes) + np.arange(ends[-1])]
+            known = pieces["doc_id"] > pieces["doc_id"][first][np.cumsum(first) - 1]  # equal to a piece that is sent anyway
+            pieces["count"][known] *= -1
+            whole = data.tobytes()
+            strings = [b"" if skip else whole[low:high] for skip, low, high in zip(known.tolist(), start.tolist(), (start + count + LENGTH - 1).tolist())]
             cuts = np.searchsorted(pieces["anchor"], splitters)
             edges = np.concatenate([[0], cuts, [len(pieces)]])
-            places = np.concatenate([[0], ends])
-            blobs = [(part, pieces[low:high].tobytes(), strings[places[low] : places[high]].tobytes()) for part, (low, high) in enumerate(zip(edges, edges[1:])) if high > low]
+            pack = zstandard.ZstdCompressor(3).compress
+            blobs = [(part, pieces[low:high].tobytes(), pack(b"".join(strings[low:high]))) for part, (low, high) in enumerate(zip(edges, edges[1:])) if high > low]
             yield pa.RecordBatch.from_arrays([pa.array(each) for each in zip(*blobs)], ["part", "pieces", "strings"])
 
     return send
@@ -198,9 +203,10 @@ def sorted_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def repeats_in_range(table: pa.Table) -> pa.Table:
     """The strings of one range that a smaller document has too, as starts and counts."""
     pieces = np.concatenate([np.frombuffer(each.as_buffer(), PIECE) for each in table.column("pieces")])
-    strings = np.frombuffer(b"".join(each.as_py() for each in table.column("strings")) + bytes(8), np.uint8)
-    known = pieces["known"] == 1
+    strings = np.frombuffer(b"".join([zstandard.ZstdDecompressor().decompress(each.as_buffer()) for each in table.column("strings")] + [bytes(LENGTH)]), np.uint8)
+    known = pieces["count"] < 0
     out = [pieces[known]]
+    out[0]["count"] *= -1
     sizes = np.where(known, 0, pieces["count"] + LENGTH - 1).astype(np.int64)
     at = (np.cumsum(sizes) - sizes)[~known]
     pieces = pieces[~known]
@@ -251,7 +257,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """One row per document: its bytes, the bytes and runs removed, and the hash of the rest."""
     spark = docs.sparkSession
     text = F.coalesce("text", F.lit("")).cast("binary").alias("text")
-    texts = pick(docs, doc_id="doc_id", text="text").select(F.col("doc_id").cast("long").alias("doc_id"), text, F.xxhash64("text").alias("text_hash"))
+    texts = pick(docs, doc_id="doc_id", text="text").select(F.col("doc_id").cast("long").alias("doc_id"), text, F.hash("text").cast("long").alias("text_hash"))
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = 1 << max(4, (size // RANGE_BYTES).bit_length())
     bits = min(MOST_FILTER_BITS, max(1 << 20, 1 << (size // 8).bit_length()))
