@@ -200,8 +200,22 @@ def sorted_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([order, *done]), np.concatenate([starts, np.arange(len(order), len(keys))])
 
 
+def least_documents(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each row the least document with an equal key; one row of each key, and its least document."""
+    by, runs = sorted_runs(keys)
+    least = np.minimum.reduceat(docs[by], runs)
+    out = np.empty(len(keys), np.int64)
+    out[by] = np.repeat(least, np.diff(np.append(runs, len(by))))
+    return out, keys[by[runs]], least
+
+
 def repeats_in_range(table: pa.Table) -> pa.Table:
-    """The strings of one range that a smaller document has too, as starts and counts."""
+    """The strings of one range that a smaller document has too, as starts and counts.
+
+    Goes through the anchors in order, as many at once as ``SORTED_AT_ONCE``
+    strings allow.  An anchor with more is read twice: first to collect its
+    distinct strings with their least documents, then to compare with them.
+    """
     pieces = np.concatenate([np.frombuffer(each.as_buffer(), PIECE) for each in table.column("pieces")])
     strings = np.frombuffer(b"".join([zstandard.ZstdDecompressor().decompress(each.as_buffer()) for each in table.column("strings")] + [bytes(LENGTH)]), np.uint8)
     known = pieces["count"] < 0
@@ -212,30 +226,47 @@ def repeats_in_range(table: pa.Table) -> pa.Table:
     pieces = pieces[~known]
     order = np.argsort(pieces["anchor"], kind="stable")
     pieces, at = pieces[order], at[order]
-    total = np.cumsum(pieces["count"], dtype=np.int64)
-    fresh = np.flatnonzero(np.concatenate([[True], pieces["anchor"][1:] != pieces["anchor"][:-1]])) if len(pieces) else np.zeros(0, np.int64)
-    low = 0
-    while low < len(pieces):
-        last = np.searchsorted(total, (total[low - 1] if low else 0) + SORTED_AT_ONCE)
-        later = np.searchsorted(fresh, max(low + 1, last))  # whole anchors only
-        high = int(fresh[later]) if later < len(fresh) else len(pieces)
-        some, counts = pieces[low:high], pieces["count"][low:high].astype(np.int64)
-        piece = np.repeat(np.arange(len(some)), counts)
+    views = np.lib.stride_tricks.sliding_window_view(strings, LENGTH)
+
+    def windows(low: int, high: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The strings of some pieces, each string's piece and its place there."""
+        counts = pieces["count"][low:high].astype(np.int64)
+        piece = np.repeat(np.arange(low, high), counts)
         inner = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
         keys = np.zeros((len(piece), -(-LENGTH // 8) * 8), np.uint8)
-        keys[:, :LENGTH] = np.lib.stride_tricks.sliding_window_view(strings, LENGTH)[at[low:high][piece] + inner]
-        by, runs = sorted_runs(keys.view(">u8").astype(np.uint64))
-        docs = some["doc_id"][piece]
-        least = np.minimum.reduceat(docs[by], runs)
-        repeated = np.zeros(len(piece), bool)
-        repeated[by] = docs[by] > np.repeat(least, np.diff(np.append(runs, len(by))))
-        new = repeated & ~np.concatenate([[False], repeated[:-1] & (piece[1:] == piece[:-1])])
-        starts = np.flatnonzero(new)
-        spans = some[piece[starts]].copy()
-        spans["start"] += inner[starts]
-        spans["count"] = np.add.reduceat(repeated, starts) if len(starts) else 0
-        out.append(spans)
-        low = high
+        keys[:, :LENGTH] = views[at[piece] + inner]
+        return keys.view(">u8").astype(np.uint64), piece, inner
+
+    def add(repeated: np.ndarray, piece: np.ndarray, inner: np.ndarray) -> None:
+        starts = np.flatnonzero(repeated & ~np.concatenate([[False], repeated[:-1] & (piece[1:] == piece[:-1])]))
+        if len(starts):
+            spans = pieces[piece[starts]]
+            spans["start"] += inner[starts].astype(np.int32)
+            spans["count"] = np.add.reduceat(repeated.astype(np.int32), starts)
+            out.append(spans)
+
+    fresh = np.flatnonzero(np.concatenate([[True], pieces["anchor"][1:] != pieces["anchor"][:-1]])) if len(pieces) else np.zeros(0, np.int64)
+    total = np.concatenate([[0], np.cumsum(pieces["count"], dtype=np.int64)])
+
+    def stretches(edges: np.ndarray) -> list[tuple[int, int]]:
+        """Neighbours among these places joined while they have few strings."""
+        group = total[edges[:-1]] // SORTED_AT_ONCE
+        cuts = edges[:-1][np.concatenate([[True], group[1:] != group[:-1]])].tolist()
+        return list(zip(cuts, [*cuts[1:], int(edges[-1])]))
+
+    for low, high in stretches(np.append(fresh, len(pieces))) if len(pieces) else []:
+        parts = stretches(np.arange(low, high + 1))
+        if len(parts) < 3:
+            parts = [(low, high)]
+        seen, least = np.zeros((0, -(-LENGTH // 8)), np.uint64), np.zeros(0, np.int64)
+        for part in parts if len(parts) > 1 else []:
+            keys, piece, _ = windows(*part)
+            _, seen, least = least_documents(np.concatenate([seen, keys]), np.concatenate([least, pieces["doc_id"][piece]]))
+        for part in parts:
+            keys, piece, inner = windows(*part)
+            docs = pieces["doc_id"][piece]
+            found, _, _ = least_documents(np.concatenate([seen, keys]), np.concatenate([least, docs]))
+            add(docs > found[len(seen) :], piece, inner)
     spans = np.concatenate(out)
     return pa.table([np.ascontiguousarray(spans[name]).astype(np.int64) for name in ("doc_id", "text", "start", "count")], schema=REPEATS)
 
