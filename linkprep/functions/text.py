@@ -14,6 +14,7 @@ to executors as literals inside the plan.
 from __future__ import annotations
 
 import functools
+import re
 import unicodedata
 
 from pyspark.sql import Column
@@ -83,6 +84,16 @@ def _strip_marks(text: str) -> str:
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
 
 
+def _latin_spelling(letter: str) -> str:
+    """ASCII letters for a Latin letter without marks, from the table or its Unicode name."""
+    if letter.isascii() or letter in LATIN_SUPPLEMENT:
+        return LATIN_SUPPLEMENT.get(letter, letter)
+    named = re.match(r"LATIN (CAPITAL|SMALL) LETTER ([A-Z]{1,2}) WITH ", unicodedata.name(letter, ""))
+    if not named:
+        return ""
+    return named[2] if named[1] == "CAPITAL" else named[2].lower()
+
+
 def _script_spelling(ch: str, letters: dict[str, str]) -> str | None:
     base = _strip_marks(ch)
     lower = base.lower()
@@ -114,7 +125,7 @@ def fold_table() -> dict[str, str]:
                 # A letter keeps the ASCII letters of its decomposition
                 # ("Ŀ" -> "L", "ǆ" -> "dz"); letters without one are in the
                 # supplement below or are removed.
-                letters = "".join(c for c in base if c.isascii())
+                letters = "".join(_latin_spelling(c) for c in base)
                 if letters:
                     table[ch] = letters
             elif base.strip() and base.isascii():

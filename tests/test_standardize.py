@@ -48,14 +48,14 @@ def test_edge_rows(spark, good):
         spark,
         [
             (1, "O", None, None, None, None, None),
-            (2, "O", " 5", "Rüdiger Kurrat", None, "1", "2011"),
+            (2, "O", " 5", "Tüvel Orsk", None, "1", "2011"),
             (3, "O", "x", "  Bob   Lee  ", " Van Dyke ", "12", "1902"),
             (4, "O", "x", "Dr. Bob", "O'Neil-Smith", "0", "2010"),
         ],
     )
     out = _by_id(std.standardize(rows, good))
     assert all(getattr(out[1], c) == "" for c in std.OUTPUT_COLUMNS)
-    assert (out[2].given, out[2].family, out[2].complete, out[2].year) == ("rudigerkurrat", "", "rudigerkurrat", "")
+    assert (out[2].given, out[2].family, out[2].complete, out[2].year) == ("tuvelorsk", "", "tuvelorsk", "")
     assert out[2].person_ref == " 5"
     assert (out[3].given, out[3].given_first_word, out[3].given_final_word, out[3].given_nickname) == (
         "boblee", "bob", "lee", "robert")

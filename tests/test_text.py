@@ -30,14 +30,14 @@ FOLD_CASES = [
 ]
 
 CLEAN_CASES = [
-    ("Corliss-Rufina Johana", "corlissrufina johana"),
-    ('Corliss "Rufina" Johana', "corliss rufina johana"),
-    ("CorlissRufina Johana", "corlissrufina johana"),
+    ("Mirel-Tavia Osk", "mireltavia osk"),
+    ('Mirel "Tavia" Osk', "mirel tavia osk"),
+    ("MirelTavia Osk", "mireltavia osk"),
     ("Ann\tLee", "annlee"),
     ("Dr. Bob", "dr bob"),
     ("N/A", "na"),
-    ("  Cäsar  ", "  casar  "),
-    ("Rüdiger Kurrat", "rudiger kurrat"),
+    ("  Jäno  ", "  jano  "),
+    ("Tüvel Orsk", "tuvel orsk"),
     ("José", "jose"),
     ("José", "jose"),
     ("ÉMILIA", "emilia"),
@@ -113,3 +113,13 @@ def test_spacing_accents_do_not_split_words(spark):
 def test_callers_can_extend_the_fold(spark):
     got = _run(spark, ["ש", "Ωmega"], lambda c: text.clean_name(c, extra={"ש": "sh", "Ω": "O"}))
     assert got == ["sh", "omega"]
+
+
+def test_every_latin_letter_with_a_mark_keeps_its_base(spark):
+    letters = [chr(code) for low, high in ((0xC0, 0x24F), (0x1E00, 0x1EFF)) for code in range(low, high + 1)]
+    marked = [each for each in letters if " WITH " in unicodedata.name(each, "") and " LETTER " in unicodedata.name(each, "")]
+    named = [each for each in marked if len(unicodedata.name(each).split(" LETTER ")[1].split(" WITH ")[0]) <= 2]
+    rows = [(i, each, unicodedata.normalize("NFD", each)) for i, each in enumerate(named)]
+    df = spark.createDataFrame(rows, "i int, composed string, decomposed string")
+    for row in df.select("composed", text.clean_name("composed").alias("a"), text.clean_name("decomposed").alias("b")).collect():
+        assert row.a and row.a == row.b, row
