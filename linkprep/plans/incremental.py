@@ -2,19 +2,19 @@
 
 The target folder holds:
 
-* ``table/``: the current rows, Parquet partitioned by ``bucket`` (a hash of
-  the person), so a merge rewrites only the buckets its persons fall in;
-* ``log/``: one row per merged batch with the merge step that took it;
-* ``set_aside/``: rows that name no person (blank ``person_ref``);
-* ``staging/``: each step's merged buckets before they replace the old ones.
+* ``people/step=N/``: the latest rows of the persons in the batches of step N,
+  or of all persons if the step was a compaction;
+* ``log/``: one row per merged batch with the merge step that took it, and one
+  row without a batch for each compaction;
+* ``set_aside/``: rows that name no person (blank ``person_ref``).
 
 A merge step takes pending extract batches in ``received_at`` order,
 standardizes their rows, keeps each person's latest version (greatest
-``extracted_at``, then ``loaded_at``, then ``row_id``) among the new rows and
-the person's current row, rewrites the touched buckets, and only then logs
-the batches.  Because "latest wins" is idempotent and order-free, a step
-that stopped half-way is simply redone from the log, and merging a batch a
-second time changes nothing.
+``extracted_at``, then ``loaded_at``, then ``row_id``) and writes them to a new
+folder.  The log entry, written last, publishes it.  No step changes a folder
+that the log names, so one that stopped at any point is redone from the log
+and nothing is lost.  Readers take the latest version over the last compaction
+and the steps after it; every ``COMPACT_AFTER`` steps these are merged into one.
 """
 
 from __future__ import annotations
@@ -24,11 +24,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from linkprep.operators import standardize as std
 from linkprep.operators import versions as ver
-from linkprep.session import materialize, scratch_path
+from linkprep.session import materialize, path_exists, scratch_path
 from linkprep.sources.nicknames import LookupPlan
 from linkprep.sources.tables import NAME_GROUPS, PERSON_ROWS, SUBMISSIONS, distinct_rows, read_table
 
@@ -53,8 +52,9 @@ CURRENT_COLUMNS = [
     "given_final_word",
 ]
 _STORED = [*CURRENT_COLUMNS, "loaded_at"]
-# Target rows per bucket when a new table sizes its buckets.
-ROWS_PER_BUCKET = 2_000_000
+LOG_SCHEMA = "batch_id bigint, received_at timestamp, step int"
+# Steps that are read together before they are merged into one.
+COMPACT_AFTER = 10
 
 
 @dataclass(frozen=True)
@@ -66,35 +66,37 @@ class MergeStep:
     table_path: str
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def _read_log(spark: SparkSession, target_dir: str) -> DataFrame | None:
+    """The merge log, or None before the first step; an unreadable log is an error."""
+    path = os.path.join(target_dir, "log")
+    return spark.read.schema(LOG_SCHEMA).parquet(path) if path_exists(spark, path) else None
+
 
+def _log(rows: DataFrame, target_dir: str) -> None:
+    rows.coalesce(1).write.mode("append").parquet(os.path.join(target_dir, "log"))
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("org_code", "person_key"), F.lit(buckets)).cast("int")
 
+def _stored_people(spark: SparkSession, target_dir: str) -> tuple[DataFrame, int, int]:
+    """Latest rows of the published steps, how many were read, and the last step."""
+    steps = _read_log(spark, target_dir).groupBy("step").agg(F.count("batch_id").alias("batches"))
+    listed = sorted((row["step"], row["batches"]) for row in steps.collect())
+    base = max((step for step, batches in listed if not batches), default=0)
+    paths = [os.path.join(target_dir, "people", f"step={step}") for step, _ in listed if step >= base]
+    people = ver.latest_versions(spark.read.parquet(*paths), _STORED[2:]).select(*_STORED)
+    return people, len(paths), listed[-1][0]
 
-def _bucket_count(spark: SparkSession, target_dir: str, new_rows: DataFrame, buckets: int | None) -> int:
-    """The table's bucket count: fixed when the table is created, then reused."""
-    settings_path = os.path.join(target_dir, "settings")
-    settings = _read_or_none(spark, settings_path)
-    if settings is not None:
-        return int(settings.first()["buckets"])
-    if buckets is None:
-        rows = new_rows.count()
-        cores = spark.sparkContext.defaultParallelism
-        buckets = max(cores, -(-rows // ROWS_PER_BUCKET))
-    spark.createDataFrame([(int(buckets),)], "buckets int").write.mode("overwrite").parquet(settings_path)
-    return int(buckets)
+
+def compact(spark: SparkSession, target_dir: str) -> None:
+    """Merge the published steps into one that later readers start from."""
+    people, _, last = _stored_people(spark, target_dir)
+    people.write.mode("overwrite").parquet(os.path.join(target_dir, "people", f"step={last + 1}"))
+    _log(spark.createDataFrame([(None, None, last + 1)], LOG_SCHEMA), target_dir)
 
 
 def pending_batches(spark: SparkSession, submissions: DataFrame, target_dir: str) -> DataFrame:
     """Extract batches not yet logged as merged: ``batch_id, received_at``."""
     extracts = submissions.where(F.col("kind") == "extract").select("batch_id", "received_at")
-    log = _read_or_none(spark, os.path.join(target_dir, "log"))
+    log = _read_log(spark, target_dir)
     if log is None:
         return extracts
     return extracts.join(log.select("batch_id"), "batch_id", "left_anti")
@@ -108,16 +110,12 @@ def merge_step(
     target_dir: str,
     max_batches: int | None = None,
     batches: DataFrame | None = None,
-    buckets: int | None = None,
 ) -> MergeStep | None:
     """Merge the oldest pending batches (or the given ``batches``) into the target.
 
     Returns ``None`` when nothing is pending.  ``max_batches`` bounds how many
     batches one step takes; by default all pending batches are taken at once,
-    which gives the same table as merging them one by one.  ``buckets``
-    fixes the number of person buckets when the table is created; by default
-    it follows the size of the first merge (about ``ROWS_PER_BUCKET`` rows
-    each, at least one per core) and is kept for all later merges.
+    which gives the same table as merging them one by one.
     """
     if batches is None:
         chosen = pending_batches(spark, submissions, target_dir)
@@ -129,40 +127,20 @@ def merge_step(
     chosen_batches = chosen.count()
     if chosen_batches == 0:
         return None
-    log_path = os.path.join(target_dir, "log")
-    table_path = os.path.join(target_dir, "table")
-    log = _read_or_none(spark, log_path)
+    log = _read_log(spark, target_dir)
     step = 1 if log is None else int(log.agg(F.max("step")).first()[0] or 0) + 1
 
     rows = distinct_rows(person_rows.join(chosen.select("batch_id"), "batch_id", "left_semi"))
     rows.where(F.trim(F.coalesce(F.col("person_ref"), F.lit(""))) == "").write.mode(
         "overwrite"
     ).parquet(os.path.join(target_dir, "set_aside", f"step={step}"))
-    keyed = ver.with_person_key(rows)
-    n_buckets = _bucket_count(spark, target_dir, keyed, buckets)
-    clean = std.standardize(keyed, lookup).select(*_STORED)
-    candidates = clean.withColumn("bucket", _bucket(n_buckets))
-    current = _read_or_none(spark, table_path)
-    if current is not None:
-        touched = candidates.select("bucket").distinct()
-        candidates = candidates.unionByName(
-            current.select(*_STORED, "bucket").join(touched, "bucket", "left_semi")
-        )
-    merged = ver.latest_versions(candidates, [*_STORED[2:], "bucket"]).select(*_STORED, "bucket")
-    staging = os.path.join(target_dir, "staging", f"step={step}")
-    merged.write.mode("overwrite").parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table_path)
-    )
-    chosen.select("batch_id", "received_at", F.lit(step).alias("step")).write.mode("append").parquet(
-        log_path
-    )
-    return MergeStep(step=step, batches=int(chosen_batches), table_path=table_path)
+    clean = std.standardize(ver.with_person_key(rows), lookup).select(*_STORED)
+    path = os.path.join(target_dir, "people", f"step={step}")
+    ver.latest_versions(clean, _STORED[2:]).select(*_STORED).write.mode("overwrite").parquet(path)
+    _log(chosen.select("batch_id", "received_at", F.lit(step).alias("step")), target_dir)
+    if _stored_people(spark, target_dir)[1] > COMPACT_AFTER:
+        compact(spark, target_dir)
+    return MergeStep(step=step, batches=int(chosen_batches), table_path=path)
 
 
 def merge_all_pending(
@@ -172,13 +150,12 @@ def merge_all_pending(
     submissions: DataFrame,
     target_dir: str,
     max_batches_per_step: int | None = None,
-    buckets: int | None = None,
 ) -> list[MergeStep]:
     """Run merge steps until no batch is pending; resumes from the log."""
     steps = []
     while True:
         done = merge_step(
-            spark, person_rows, lookup, submissions, target_dir, max_batches_per_step, None, buckets
+            spark, person_rows, lookup, submissions, target_dir, max_batches_per_step
         )
         if done is None:
             return steps
@@ -187,7 +164,7 @@ def merge_all_pending(
 
 def current_people(spark: SparkSession, target_dir: str) -> DataFrame:
     """The merged table: one current row per person."""
-    return spark.read.parquet(os.path.join(target_dir, "table")).select(*CURRENT_COLUMNS)
+    return _stored_people(spark, target_dir)[0].select(*CURRENT_COLUMNS)
 
 
 def standardize_people_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:

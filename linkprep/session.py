@@ -82,7 +82,19 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _folder(spark: SparkSession, path: str):
+    """A path with the file system that holds it."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any storage Spark reads."""
+    folder, store = _folder(spark, path)
+    return store.exists(folder)
+
+
 def drop_scratch(spark: SparkSession, path: str) -> None:
     """Remove a table that this run wrote to a ``scratch_path`` and needs no more."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    folder, store = _folder(spark, path)
+    store.delete(folder, True)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from linkprep.operators import standardize as std
 from linkprep.plans import incremental
 from linkprep.sources.nicknames import plan_lookup
+from linkprep.sources.tables import read_table
 from linkprep.streaming import csv_watch, people_stream
 
 from helpers import GOOD_LOOKUP, lookup, people, ts
@@ -127,3 +129,23 @@ def test_incremental_merge_resumes_and_is_idempotent(spark, scratch):
     latest = {(r.org_code, r.person_key): r.row_id for r in after}
     assert latest == {("A", "p1"): 5, ("A", "p2"): 2, ("B", "q1"): 3, ("B", "q2"): 4}
     assert incremental.merge_step(spark, rows, lk, subs, target) is None
+
+
+def test_a_stopped_merge_step_is_redone_without_loss(spark, small_tables, scratch, monkeypatch):
+    rows, subs, names = (read_table(spark, small_tables, name) for name in ("person_rows", "submissions", "name_groups"))
+    names = std.prepared_lookup(names)
+    whole, broken = (os.path.join(scratch, name) for name in ("whole", "broken"))
+    incremental.merge_all_pending(spark, rows, names, subs, whole)
+    incremental.merge_step(spark, rows, names, subs, broken, max_batches=2)
+
+    def stop(*_):
+        raise RuntimeError("stopped before the log entry")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(incremental, "_log", stop)
+        with pytest.raises(RuntimeError):
+            incremental.merge_step(spark, rows, names, subs, broken)
+    incremental.merge_all_pending(spark, rows, names, subs, broken)
+    incremental.compact(spark, broken)
+    people = [sorted(map(tuple, incremental.current_people(spark, each).collect()), key=str) for each in (whole, broken)]
+    assert people[0] == people[1]
