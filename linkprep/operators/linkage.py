@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkprep.session import materialize
+from linkprep.operators import components
 
 BLOCK = ["given_nickname", "family", "year"]
 
@@ -152,40 +152,18 @@ def match_keys(clean: DataFrame) -> DataFrame:
     return members.join(shared.select("key"), "key", "left_semi")
 
 
-def connected_components(nodes: DataFrame, members: DataFrame, checkpoint: bool = True) -> DataFrame:
+def connected_components(nodes: DataFrame, members: DataFrame) -> DataFrame:
     """Label each node with the smallest row_id of its connected component.
 
-    ``nodes`` holds ``row_id``; ``members`` holds ``row_id, key`` edges of a
-    bipartite row-key graph.  Labels are propagated row -> key -> row with
-    minimum aggregates (partial, so hot keys are combined map-side) until no
-    label changes; each round is written to the shared folder to cut the lineage.  Only rows
-    holding a shared key take part in the rounds; every other node is a
-    component of its own.
+    ``nodes`` holds ``row_id``; ``members`` holds ``row_id, key``.  Rows that
+    share a key are linked to the least of them, so a hot key gives one edge
+    per row and never pairs.
     """
-    if checkpoint:
-        members = materialize(members, "match-keys")
-    labels = members.select("row_id").distinct().select("row_id", F.col("row_id").alias("label"))
-    while True:
-        key_labels = (
-            members.join(labels, "row_id").groupBy("key").agg(F.min("label").alias("key_label"))
-        )
-        offered = (
-            members.join(key_labels, "key")
-            .groupBy("row_id")
-            .agg(F.min("key_label").alias("offer"))
-        )
-        updated = labels.join(offered, "row_id").select(
-            "row_id",
-            F.least(F.col("label"), F.col("offer")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
-        )
-        if checkpoint:
-            updated = materialize(updated, "component-labels")
-        labels = updated.select("row_id", "label")
-        if updated.where(F.col("changed")).isEmpty():
-            break
+    heads = members.groupBy("key").agg(F.min("row_id").alias("b"))
+    edges = members.join(heads, "key").select(F.col("row_id").alias("a"), "b")
+    labels = components.connected_components(edges).withColumnRenamed("node", "row_id")
     return nodes.join(labels, "row_id", "left").select(
-        "row_id", F.coalesce(F.col("label"), F.col("row_id")).alias("label")
+        "row_id", F.coalesce(F.col("component"), F.col("row_id")).alias("label")
     )
 
 
@@ -198,6 +176,7 @@ def cluster_sizes(labels: DataFrame) -> DataFrame:
 
 
 def _pairs(n: Column) -> Column:
+    n = n.cast("double")  # squares of row counts outgrow BIGINT
     return n * (n - 1) / 2
 
 
@@ -211,7 +190,8 @@ def agreement_probabilities(
     C(n, 2).  m (agreement among true matches) uses the versions a sender
     re-sent for the same person as labelled matches: the same ratio taken
     within each person and summed.  Weights are log2(m/u) for agreement and
-    log2((1-m)/(1-u)) for disagreement.
+    log2((1-m)/(1-u)) for disagreement.  What has no pairs to learn from, or
+    would be infinite, is null.
 
     All fields are handled in one pass: rows are unpivoted to
     ``(field, value)`` and counted per value and per person and value, with
@@ -244,14 +224,14 @@ def agreement_probabilities(
     names = clean.sparkSession.createDataFrame([(f,) for f in fields], "field string")
     stats = names.join(u_stats, "field", "left").join(m_stats, "field", "left")
     ln2 = math.log(2.0)
-    m_prob = F.col("m_agree") / F.col("m_pairs")
-    u_prob = F.col("u_agree") / F.col("u_pairs")
+    m_prob = F.try_divide("m_agree", "m_pairs")
+    u_prob = F.try_divide("u_agree", "u_pairs")
     return stats.select(
         "field",
         m_prob.alias("m_prob"),
         u_prob.alias("u_prob"),
-        (F.log(m_prob / u_prob) / ln2).alias("agree_weight"),
-        (F.log((1 - m_prob) / (1 - u_prob)) / ln2).alias("disagree_weight"),
+        (F.log(F.try_divide(m_prob, u_prob)) / ln2).alias("agree_weight"),
+        (F.log(F.try_divide(1 - m_prob, 1 - u_prob)) / ln2).alias("disagree_weight"),
         F.coalesce(F.col("m_pairs"), F.lit(0)).cast("bigint").alias("match_pairs"),
         F.coalesce(F.col("u_pairs"), F.lit(0)).cast("bigint").alias("random_pairs"),
     )

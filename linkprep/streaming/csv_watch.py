@@ -92,7 +92,7 @@ def watch_csv_files(
         .load(incoming_dir)
     )
     named = files.select(
-        F.regexp_extract("path", BATCH_ID_FROM_NAME, 1).cast("bigint").alias("batch_id"),
+        F.regexp_extract("path", BATCH_ID_FROM_NAME, 1).try_cast("bigint").alias("batch_id"),
         relative_path(F.col("path"), paths_relative_to).alias("path"),
         F.col("content"),
     )
@@ -101,11 +101,12 @@ def watch_csv_files(
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         parsed = csv_text.file_records(batch)
-        checked = csv_text.header_check(parsed)
+        named_ok = F.col("ok") & F.col("batch_id").isNotNull()
+        checked = csv_text.header_check(parsed).withColumn("ok", named_ok)
         checked.where(~F.col("ok")).select("batch_id", "path", "missing").write.mode(
             "overwrite"
         ).parquet(os.path.join(rejected_path, f"epoch={epoch_id}"))
-        accepted = parsed.join(checked.where(F.col("ok")).select("batch_id"), "batch_id", "left_semi")
+        accepted = parsed.join(checked.where(F.col("ok")).select("path"), "path", "left_semi")
         records = csv_text.named_values(csv_text.data_records(accepted))
         submissions.standardize_records(records, lookup).write.mode("overwrite").parquet(
             os.path.join(records_path, f"epoch={epoch_id}")

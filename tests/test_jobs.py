@@ -101,3 +101,14 @@ def test_distinct_rows_keep_one_row_per_row_id(spark, data_root):
         unique = distinct_rows(rows)
         assert unique.count() == rows.select("row_id").distinct().count()
         assert unique.groupBy("row_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_csv_and_parquet_jobs_count_the_same_rows(spark, small_tables, scratch):
+    counts = set()
+    for output in ("csv", "parquet"):
+        report = people_plans.standardize_people_job(
+            spark, f"{small_tables}/person_rows.parquet", f"{small_tables}/name_groups.parquet", f"{scratch}/{output}", output_format=output
+        )
+        counts.add((report.rows_in, report.rows_out))
+    rows = spark.read.parquet(f"{small_tables}/person_rows.parquet").count()
+    assert counts == {(rows, rows)} and rows > 1000

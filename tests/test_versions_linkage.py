@@ -160,3 +160,11 @@ def test_pairs_in_a_block_dominated_by_one_organisation(spark):
     assert all(p.row_id_a < p.row_id_b for p in pairs)
     sizes = linkage.block_sizes(clean).collect()
     assert [(s.rows, s.orgs, s.cross_org_pairs) for s in sizes] == [(203, 3, 602)]
+
+
+def test_weights_without_evidence_are_null(spark):
+    rows = [("A", "p1", "kit", "1980"), ("A", "p2", "bob", "1980"), ("B", "q1", "liz", "1980")]
+    clean = spark.createDataFrame(rows, "org_code string, person_key string, given string, year string")
+    found = {row.field: row for row in linkage.agreement_probabilities(clean, ["given", "year"]).collect()}
+    assert (found["given"].m_prob, found["given"].u_prob, found["given"].agree_weight) == (None, 0.0, None)
+    assert (found["year"].u_prob, found["year"].random_pairs, found["year"].disagree_weight) == (1.0, 3, None)
