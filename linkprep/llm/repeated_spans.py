@@ -45,7 +45,7 @@ LENGTH = 50
 TOKEN = 20
 SEGMENT = 1 << 19  # bytes hashed at once
 BATCH_BYTES = 1 << 23  # bytes of text whose pieces are compared before they are sent
-RANGE_BYTES = 1 << 25  # bytes of text for each range
+RANGE_BYTES = 1 << 23  # bytes of text for each range
 MOST_FILTER_BITS = 1 << 30
 SORTED_AT_ONCE = 1 << 17
 SAMPLED = 64  # anchors sampled from each part of their hashes
