@@ -94,7 +94,8 @@ def anchored_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
         starts, counts = new[:-1], np.diff(new)
         starts, counts = starts[inside[starts]], counts[inside[starts]]
         content = stirred((sums[starts + counts + LENGTH - 1] - sums[starts]) * inverses[starts])
-        found.append((least[starts], starts + low, counts, content + counts.astype(np.uint64)))
+        anchor = stirred(least[starts])  # the least of many hashes is small; stirred again, anchors fill all ranges alike
+        found.append((anchor, starts + low, counts, content + counts.astype(np.uint64)))
     if not found:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     return tuple(np.concatenate(each) for each in zip(*found))
