@@ -16,7 +16,7 @@ from linkprep.plans import cleaning
 from linkprep.operators import lookup_audit as audit
 from linkprep.operators import standardize as std
 from linkprep.sources.nicknames import plan_lookup, read_nicknames
-from linkprep.sources.tables import NAME_GROUPS, PERSON_ROWS, distinct_rows, read_table
+from linkprep.sources.tables import NAME_GROUPS, NAME_GROUPS_PRIOR, PERSON_ROWS, distinct_rows, read_table
 
 
 def _name_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,6 +51,23 @@ def nickname_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def lookup_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names whose group differs from the earlier lookup's, and the people each change moves."""
+    old = read_nicknames(read_table(spark, tables_dir, NAME_GROUPS_PRIOR)).withColumnRenamed("name_group", "old_group")
+    new = nicknames(spark, tables_dir).withColumnRenamed("name_group", "new_group")
+    changed = old.join(new, "raw_name", "full").where(~F.col("old_group").eqNullSafe(F.col("new_group")))
+    bearers = _first_words(spark, tables_dir).groupBy(F.col("given_first_word").alias("raw_name")).agg(F.count(F.lit(1)).alias("bearers"))
+    before, after = (text.strip_spaces(F.coalesce(group, "raw_name")) for group in ("old_group", "new_group"))
+    change = F.when(F.col("old_group").isNull(), "added").when(F.col("new_group").isNull(), "removed").otherwise("regrouped")
+    return changed.join(bearers, "raw_name", "left").select(
+        "raw_name",
+        change.alias("change"),
+        "old_group",
+        "new_group",
+        F.when(before != after, F.coalesce("bearers", F.lit(0))).otherwise(0).cast("bigint").alias("rows_moved"),
+    )
+
+
 def chain_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lookup names that are both a key and a group."""
     return audit.chain_audit(nicknames(spark, tables_dir))
@@ -228,3 +245,15 @@ c AS (SELECT given_first_word AS word, count(*) AS rows FROM f
 SELECT word, rows, CAST(row_number() OVER (ORDER BY rows DESC, word) AS INTEGER) AS rank
 FROM c ORDER BY rows DESC, word LIMIT 100
 """
+
+LOOKUP_DRIFT_SQL = f"""
+WITH n AS ({NICKNAMES_SQL}), o AS ({NICKNAMES_SQL.replace("name_groups", "name_groups_prior")}),
+f AS (SELECT given_first_word, count(*) AS bearers FROM ({_FIRST_WORDS_SQL}) GROUP BY 1),
+d AS (SELECT coalesce(o.raw_name, n.raw_name) AS raw_name, o.name_group AS old_group, n.name_group AS new_group
+      FROM o FULL JOIN n ON o.raw_name = n.raw_name WHERE o.name_group IS DISTINCT FROM n.name_group)
+SELECT raw_name, CASE WHEN old_group IS NULL THEN 'added' WHEN new_group IS NULL THEN 'removed' ELSE 'regrouped' END AS change,
+       old_group, new_group,
+       CASE WHEN replace(coalesce(old_group, raw_name), ' ', '') <> replace(coalesce(new_group, raw_name), ' ', '')
+            THEN coalesce(bearers, 0) ELSE 0 END AS rows_moved
+FROM d LEFT JOIN f ON given_first_word = raw_name
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 PERSON_ROWS = "person_rows"
 NAME_GROUPS = "name_groups"
+NAME_GROUPS_PRIOR = "name_groups_prior"
 SUBMISSIONS = "submissions"
 CSV_FILES = "csv_files"
 
