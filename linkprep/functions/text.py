@@ -148,13 +148,22 @@ def fold_table() -> dict[str, str]:
 @functools.lru_cache(maxsize=16)
 def _fold_plan(
     extra: tuple[tuple[str, str], ...] = (),
+    small_only: bool = False,
 ) -> tuple[tuple[tuple[str, str], ...], str, str, str]:
-    """Split the table into multi-letter replacements and one translate map."""
+    """Split the table into multi-letter replacements and one translate map.
+
+    ``small_only`` is for text in lower case: capitals are left out, but their
+    spellings hold for small letters that have none of their own.
+    """
     table = dict(fold_table())
     for ch, spelled in extra:
         if len(ch) != 1 or not spelled.isascii():
             raise ValueError(f"fold entries map one character to ASCII text: {ch!r} -> {spelled!r}")
         table[ch] = spelled
+    if small_only:
+        small = {ch: spelled for ch, spelled in table.items() if ch == ch.lower()}
+        capitals = {ch.lower(): spelled for ch, spelled in table.items() if len(ch.lower()) == 1}
+        table = capitals | small
     expansions = tuple(sorted((k, v) for k, v in table.items() if len(v) > 1))
     singles = sorted((k, v) for k, v in table.items() if len(v) == 1)
     removals = sorted(k for k, v in table.items() if len(v) == 0)
@@ -177,8 +186,11 @@ def ascii_fold(col: Column | str, extra: dict[str, str] | None = None) -> Column
     ``extra`` adds or overrides spellings (one character to ASCII text), for
     scripts or conventions the built-in table does not cover.
     """
-    c = F.coalesce(F.col(col) if isinstance(col, str) else col, F.lit(""))
-    expansions, source, target, expansion_class = _fold_plan(tuple(sorted((extra or {}).items())))
+    return _folded(F.coalesce(F.col(col) if isinstance(col, str) else col, F.lit("")), extra)
+
+
+def _folded(c: Column, extra: dict[str, str] | None, small_only: bool = False) -> Column:
+    expansions, source, target, expansion_class = _fold_plan(tuple(sorted((extra or {}).items())), small_only)
     expanded = c
     for k, v in expansions:
         expanded = F.replace(expanded, F.lit(k), F.lit(v))
@@ -202,8 +214,15 @@ def keep_letters(col: Column | str, keep_spaces: bool = True) -> Column:
 def clean_name(
     col: Column | str, keep_spaces: bool = True, extra: dict[str, str] | None = None
 ) -> Column:
-    """Fold to ASCII, lower-case and keep only a-z and spaces."""
-    return keep_letters(ascii_fold(col, extra), keep_spaces=keep_spaces)
+    """Fold to ASCII, lower-case and keep only a-z and spaces.
+
+    The text is in lower case before the fold, which halves the generated
+    code, unless ``extra`` spells capitals.
+    """
+    if any(ch != ch.lower() for ch in extra or {}):
+        return keep_letters(ascii_fold(col, extra), keep_spaces=keep_spaces)
+    c = F.lower(F.coalesce(F.col(col) if isinstance(col, str) else col, F.lit("")))
+    return keep_letters(_folded(c, extra, small_only=True), keep_spaces=keep_spaces)
 
 
 def strip_spaces(col: Column | str) -> Column:
