@@ -15,7 +15,7 @@ from linkprep.llm.quality import GOOD_SCORE, QualityModel, fit_quality, quality_
 from linkprep.llm.repeated_spans import repeated_spans as cut_repeats
 from linkprep.llm.secrets import find_secrets
 from linkprep.llm.token_files import encoded_documents
-from linkprep.llm.url_filter import blank_pages, judge_urls
+from linkprep.llm.url_filter import judge_urls, junk_pages
 from linkprep.llm.warc import archived_pages
 from linkprep.sources.tables import table_path
 
@@ -41,9 +41,9 @@ def warc_round_trip(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
-    """Allow or block every page by the rules and by the addresses known to be blank."""
+    """Allow or block every page by the rules and by the addresses of blank and junk pages."""
     pages = spark.read.parquet(table_path(tables, "pages"))
-    return judge_urls(pages, blank_pages(pages), URL_RULES)
+    return judge_urls(pages, junk_pages(pages), URL_RULES)
 
 
 def secret_finds(spark: SparkSession, tables: str) -> DataFrame:

@@ -26,6 +26,8 @@ from linkprep.session import materialize
 WORDS = 8
 ADDRESSES_PER_BLOCK = 24
 MOST_BLOCKS = 1 << 19
+#: Shares of a page's text from which on it is junk.
+MOST_MARKS, MOST_REPEATED = 0.2, 0.2
 #: Query parameters that say where a visitor came from, not what the page shows.
 VISIT_PARAMETERS = r"^(utm_[^=]*|ref|fbclid|gclid)(=|$)"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -93,7 +95,21 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: dict[str, str]) -> Da
     return settled.unionByName(possible, allowMissingColumns=True).select("page_id", "host", "path", "rule", verdict)
 
 
-def blank_pages(pages: DataFrame) -> DataFrame:
-    """Pages that were fetched without content; their addresses are worth no other visit."""
-    rows = pick(pages, url="url", html="html")
-    return rows.filter(F.coalesce(F.trim("html"), F.lit("")) == "").select("url")
+def visible_text(html: Column) -> Column:
+    """What a page shows: no scripts, styles, comments, tags and character references."""
+    shown = F.regexp_replace(html, r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>", " ")
+    return F.regexp_replace(shown, r"&#?\w{1,31};", "")
+
+
+def junk_pages(pages: DataFrame) -> DataFrame:
+    """Pages without content or full of junk; their addresses are worth no other visit.
+
+    Junk is a text of which more than ``MOST_MARKS`` are marks, not letters or
+    digits, or more than ``MOST_REPEATED`` are words that follow themselves.
+    """
+    rows = pick(pages, url="url", html="html").select("url", F.coalesce("html", F.lit("")).alias("html"))
+    text = rows.select("url", (F.trim("html") == "").alias("blank"), visible_text(F.col("html")).alias("text"))
+    size = F.length(F.regexp_replace("text", r"[\s\p{Z}]+", ""))
+    marks = F.length(F.regexp_replace("text", r"[\s\p{Z}\p{L}\p{M}\p{N}]+", ""))
+    repeated = F.length("text") - F.length(F.regexp_replace("text", r"(?U)\b(\w+)\s+(?=\1\b)", ""))
+    return text.filter(F.col("blank") | (marks > MOST_MARKS * size) | (repeated > MOST_REPEATED * F.length("text"))).select("url")

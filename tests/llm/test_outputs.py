@@ -14,10 +14,10 @@ from linkprep.llm.common import pick
 from linkprep.llm.mixing import mixed_documents
 from linkprep.llm.nearest_vectors import nearest_vectors
 from linkprep.llm.quality import fit_quality, quality_score
-from linkprep.llm.queries import URL_RULES, tokenizer_json
+from linkprep.llm.queries import URL_RULES, tokenizer_json, url_verdicts
 from linkprep.llm.secrets import find_secrets
 from linkprep.llm.token_files import Shard, encoded_documents, write_token_files
-from linkprep.llm.url_filter import judge_urls
+from linkprep.llm.url_filter import judge_urls, junk_pages
 from linkprep.llm.warc import archived_pages, read_records, record
 
 
@@ -64,6 +64,27 @@ def test_url_rules_and_list(spark):
     }
 
 
+def test_junk_pages_are_listed(spark):
+    # All pages are made up for the test.
+    prose = "<p>The river was high, and no boat (they say) crossed it; 12,000 people waited.</p>"
+    pages = {
+        "fine": f"<html><script>$$$ = '%%%'; </script><!-- ### --><body>{prose}</body></html>",
+        "letters by name": "<p>" + "&eacute;t&eacute; " * 3 + "</p>" + prose,
+        "pictures": "<img src='a.png'>",
+        "marks": "<p>The%%% river*** was### high,&amp;&amp;&amp; and$$$ no%%% boat</p>",
+        "one word": "<p>" + "Öl " * 5000 + "</p>",
+        "blank": " ",
+        "none": None,
+    }
+    found = junk_pages(spark.createDataFrame(list(pages.items()), "url string, html string")).collect()
+    assert {row.url for row in found} == {"marks", "one word", "blank", "none"}
+
+
+def test_the_list_blocks_pages_without_a_rule(spark, data_root):
+    by_list = url_verdicts(spark, os.path.join(data_root, "sf0.01")).filter("rule IS NULL")
+    assert 0 < by_list.filter("verdict = 'block'").count() < 0.2 * by_list.count()
+
+
 def test_secrets_and_their_owners(spark):
     # All credentials are made up for the test.
     copied, own = "AKIA" + "EXAMPLE" * 3, "q7Wz" * 6
