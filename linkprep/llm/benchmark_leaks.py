@@ -109,8 +109,11 @@ class ItemIndex:
             maybe[hashes >> np.uint32(32 - FILTER_BITS)] = True
             self.tables.append((maybe, hashes[order], owner[roomy][order], offset[roomy][order]))
 
-    def candidates(self, codes: np.ndarray) -> np.ndarray:
-        """Distinct rows of item and the word where it would start."""
+    def candidates(self, codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Distinct rows of item, text that holds the matched word, and the word where the item would start.
+
+        The start may lie before that text, if the text lacks the item's first words.
+        """
         found = []
         for walk, (maybe, hashes, owner, offset) in enumerate(self.tables):
             own = walk_hashes(codes, walk)
@@ -118,10 +121,11 @@ class ItemIndex:
             low, high = np.searchsorted(hashes, own[at], "left"), np.searchsorted(hashes, own[at], "right")
             times = high - low
             pick_from = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
-            found.append(np.stack([owner[pick_from], np.repeat(at, times) - offset[pick_from]], axis=1))
+            found.append(np.stack([owner[pick_from], np.repeat(np.searchsorted(ends, at, "right"), times), np.repeat(at, times) - offset[pick_from]], axis=1))
         if self.short:
             at = np.flatnonzero(np.isin(codes, np.array(list(self.short), np.uint64)))
-            found.append(np.array([(i, place) for place in at.tolist() for i in self.short[int(codes[place])]], np.int64).reshape(-1, 2))
+            texts = np.searchsorted(ends, at, "right")
+            found.append(np.array([(i, text, place) for text, place in zip(texts.tolist(), at.tolist()) for i in self.short[int(codes[place])]], np.int64).reshape(-1, 3))
         return np.unique(np.concatenate(found), axis=0)
 
     def leaks(self, texts: list[str | None], edits: float) -> Iterator[tuple[int, int, int]]:
@@ -130,17 +134,16 @@ class ItemIndex:
         starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
         best: dict[tuple[int, int], int] = {}
         tried: set[tuple[int, int, int]] = set()
-        for i, place in self.candidates(codes).tolist():
+        for i, text, place in self.candidates(codes, ends).tolist():
             words = self.words[i]
             allowed = 0 if len(words) < STEPS * 3 // 4 else int(edits * len(words))
-            for text in {int(np.searchsorted(ends, max(0, place), "right")), int(np.searchsorted(ends, min(len(codes) - 1, place + len(words) - 1), "right"))}:
-                if best.get((text, i)) == 0 or (text, i, place // (allowed + 1)) in tried:
-                    continue
-                tried.add((text, i, place // (allowed + 1)))
-                low, high = max(int(starts[text]), place - 2 * allowed - 1), min(int(ends[text]), place + len(words) + 2 * allowed + 1)
-                distance = least_edits(words, codes[low:high].tolist())
-                if distance <= min(allowed, best.get((text, i), allowed)):
-                    best[text, i] = distance
+            if best.get((text, i)) == 0 or (text, i, place // (allowed + 1)) in tried:
+                continue
+            tried.add((text, i, place // (allowed + 1)))
+            low, high = max(int(starts[text]), place - 2 * allowed - 1), min(int(ends[text]), place + len(words) + 2 * allowed + 1)
+            distance = least_edits(words, codes[low:high].tolist())
+            if distance <= min(allowed, best.get((text, i), allowed)):
+                best[text, i] = distance
         for (text, i), distance in best.items():
             yield text, i, distance
 

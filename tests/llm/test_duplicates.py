@@ -84,6 +84,15 @@ def test_leaks_are_found_with_changed_words(spark, docs, texts):
     assert found == {(4, 1), (5, 1), (6, 2), (7, 2), (3, 5), (12, 5)}
 
 
+def test_a_text_that_lacks_both_ends_of_an_item_is_found_in_any_place(texts):
+    words = texts[3][1].split()
+    item, others = words[100:140], [" ".join(words[at : at + 100]) for at in (1000, 2000)]
+    inner = " ".join(item[2:-2])
+    for place in range(3):
+        found = list(ItemIndex([(1, " ".join(item))]).leaks([*others[:place], inner, *others[place:]], 0.2))
+        assert found == [(place, 0, 4)]
+
+
 def test_leak_recall_at_the_most_edits(texts):
     chosen, words = random.Random(3), texts[3][1].split()
     items = [(i, " ".join(words[50 * i : 50 * i + 40])) for i in range(50)]
