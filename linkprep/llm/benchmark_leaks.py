@@ -5,22 +5,26 @@ writes down the word it stands on, and a random bit of step and word decides
 whether it moves on.  After an inserted, lost or changed word two such walks
 soon fall into step again, so a small edit distance becomes a small Hamming
 distance.  Some of the steps, drawn at random, are hashed; runs whose hashes
-agree are candidates.  Several walks with draws of their own raise the recall.
+agree are candidates.  Walks with draws of their own are added until they find
+the share ``recall`` of made-up items of the same length with the most edits.
 
 Every word of a document starts a window of an item's size, and so does every
 word of an item that leaves room for a walk, hence any part that was copied
-unchanged gives the item away.  A candidate counts if the item's edit distance
+unchanged gives the item away.  Items of fewer than ``WALKED_WORDS`` words are
+too short to rely on walks.  They are cut into one piece more than edits are
+allowed, so one piece at least is unchanged, and no copy is missed.  A candidate counts if the item's edit distance
 to the best place in that window, in words, is at most ``edits`` of its length.
 
 Benchmark items go to the tasks in blocks of at most ``BLOCK_WORDS`` words, and
 each block passes over all documents; the documents are never shuffled.  Items
 and documents that are null or have no words match nothing; items too short for
-a walk are found where all their words occur unchanged.
+an edit are found where all their words occur unchanged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +32,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkprep.llm.common import pick
-from linkprep.llm.words import stirred, word_codes
+from linkprep.llm.words import BASE, stirred, word_codes
 from linkprep.session import materialize
 
-WALKS = 4
 STEPS = 14
 DRAWN = 7
 EDITS = 0.2
+RECALL = 0.99
+WALKED_WORDS = 20
+LEAST_WALKS = 4
+TRIALS = 2000
+TRIED_WORDS = 60  # stand for all longer items
 BLOCK_WORDS = 2_000_000
 FILTER_BITS = 22
 LEAKS = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("edits", pa.int64()), ("item_words", pa.int64())])
@@ -64,6 +72,32 @@ def walk_hashes(codes: np.ndarray, walk: int) -> np.ndarray:
     return found[:-1]
 
 
+@cache
+def walks_needed(words: int, edits: float, recall: float) -> int:
+    """How many walks find the share ``recall`` of items of so many words with the most edits."""
+    if not 0 <= recall < 1:
+        raise ValueError("recall must be at least 0 and less than 1")
+    chosen = np.random.default_rng(words)
+    items = chosen.integers(0, 1 << 63, (TRIALS, words + STEPS), np.uint64)
+    copies = chosen.integers(0, 1 << 63, items.shape, np.uint64)  # other words, also behind the copy
+    kept = chosen.random((TRIALS, words)).argsort(axis=1)[:, int(edits * words) :]
+    np.put_along_axis(copies, kept, np.take_along_axis(items, kept, axis=1), axis=1)
+    missed, walks = np.ones(TRIALS, bool), 0
+    while not walks or missed.mean() > 1 - recall:
+        same = walk_hashes(items.ravel(), walks) == walk_hashes(copies.ravel(), walks)
+        missed &= ~same.reshape(items.shape)[:, : words - STEPS * 3 // 4 + 1].any(axis=1)
+        walks += 1
+    return walks
+
+
+def run_hashes(codes: np.ndarray, size: int) -> np.ndarray:
+    """The hash of each run of ``size`` words."""
+    runs = np.zeros(max(0, len(codes) - size + 1), np.uint64)
+    for i in range(size):
+        runs = runs * np.uint64(BASE) + codes[i : i + len(runs)]
+    return (stirred(runs) >> np.uint64(32)).astype(np.uint32)
+
+
 def least_edits(item: list[int], words: list[int]) -> int:
     """The edit distance of an item to the nearest part of ``words``.
 
@@ -86,49 +120,59 @@ def least_edits(item: list[int], words: list[int]) -> int:
     return least
 
 
+class HashTable:
+    """Hashes of parts of items, with each part's item and place there."""
+
+    def __init__(self, hashes: np.ndarray, owner: np.ndarray, offset: np.ndarray) -> None:
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.owner, self.offset = hashes[order], owner[order], offset[order]
+        self.maybe = np.zeros(1 << FILTER_BITS, bool)
+        self.maybe[hashes >> np.uint32(32 - FILTER_BITS)] = True
+
+    def matches(self, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each pair of equal hashes the place in ``own``, the item and the place there."""
+        at = np.flatnonzero(self.maybe[own >> np.uint32(32 - FILTER_BITS)])
+        low, high = np.searchsorted(self.hashes, own[at], "left"), np.searchsorted(self.hashes, own[at], "right")
+        times = high - low
+        pick_from = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
+        return np.repeat(at, times), self.owner[pick_from], self.offset[pick_from]
+
+
 class ItemIndex:
-    """The walks of some benchmark items, ready to be looked up."""
+    """The walks and pieces of some benchmark items, ready to be looked up."""
 
-    def __init__(self, items: list[tuple[int | None, str | None]]) -> None:
+    def __init__(self, items: list[tuple[int | None, str | None]], edits: float = EDITS, recall: float = RECALL) -> None:
         codes, ends = word_codes([text for _, text in items])
         starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-        self.ids = [name for name, _ in items]
+        self.ids, self.edits = [name for name, _ in items], edits
         self.words = [codes[start:end].tolist() for start, end in zip(starts, ends)]
         owner = np.repeat(np.arange(len(items)), ends - starts)
-        offset = np.arange(len(codes)) - starts[owner]
-        roomy = offset + STEPS * 3 // 4 <= (ends - starts)[owner]
-        self.short = {}
-        for i, words in enumerate(self.words):
-            if 0 < len(words) < STEPS * 3 // 4:
-                self.short.setdefault(words[0], []).append(i)
-        self.tables = []
-        for walk in range(WALKS):
-            hashes = walk_hashes(codes, walk)[roomy]
-            order = np.argsort(hashes, kind="stable")
-            maybe = np.zeros(1 << FILTER_BITS, bool)
-            maybe[hashes >> np.uint32(32 - FILTER_BITS)] = True
-            self.tables.append((maybe, hashes[order], owner[roomy][order], offset[roomy][order]))
+        offset, size = np.arange(len(codes)) - starts[owner], (ends - starts)[owner]
+        roomy = (size >= WALKED_WORDS) & (offset + STEPS * 3 // 4 <= size)
+        walked = np.unique(size[roomy])
+        hardest = walked[edits * walked <= edits * walked[:1] + 1]  # with the same share of edits, longer items are found more often
+        walks = max([LEAST_WALKS, *(walks_needed(words, edits, recall) for words in set(np.minimum(hardest, TRIED_WORDS).tolist()))])
+        self.walks = [HashTable(walk_hashes(codes, walk)[roomy], owner[roomy], offset[roomy]) for walk in range(walks if len(walked) else 0)]
+        pieces = (edits * size).astype(np.int64) + 1
+        length = np.where(size < WALKED_WORDS, size // pieces, 0)
+        self.pieces = {}
+        for each in np.unique(length[length > 0]).tolist():
+            chosen = np.flatnonzero((length == each) & (offset % each == 0) & (offset < each * pieces))
+            self.pieces[each] = HashTable(run_hashes(codes, each)[chosen], owner[chosen], offset[chosen])
 
     def candidates(self, codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Distinct rows of item, text that holds the matched word, and the word where the item would start.
 
         The start may lie before that text, if the text lacks the item's first words.
         """
-        found = []
-        for walk, (maybe, hashes, owner, offset) in enumerate(self.tables):
-            own = walk_hashes(codes, walk)
-            at = np.flatnonzero(maybe[own >> np.uint32(32 - FILTER_BITS)])
-            low, high = np.searchsorted(hashes, own[at], "left"), np.searchsorted(hashes, own[at], "right")
-            times = high - low
-            pick_from = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
-            found.append(np.stack([owner[pick_from], np.repeat(np.searchsorted(ends, at, "right"), times), np.repeat(at, times) - offset[pick_from]], axis=1))
-        if self.short:
-            at = np.flatnonzero(np.isin(codes, np.array(list(self.short), np.uint64)))
-            texts = np.searchsorted(ends, at, "right")
-            found.append(np.array([(i, text, place) for text, place in zip(texts.tolist(), at.tolist()) for i in self.short[int(codes[place])]], np.int64).reshape(-1, 3))
-        return np.unique(np.concatenate(found), axis=0)
-
-    def leaks(self, texts: list[str | None], edits: float) -> Iterator[tuple[int, int, int]]:
+        found = [table.matches(walk_hashes(codes, walk)) for walk, table in enumerate(self.walks)]
+        found += [table.matches(run_hashes(codes, size)) for size, table in self.pieces.items()]
+        if not found:
+            return np.zeros((0, 3), np.int64)
+        at, owner, offset = (np.concatenate(each) for each in zip(*found))
+        return np.unique(np.stack([owner, np.searchsorted(ends, at, "right"), at - offset], axis=1), axis=0)
+
+    def leaks(self, texts: list[str | None]) -> Iterator[tuple[int, int, int]]:
         """Place of the text, place of the item and number of edits of each leak."""
         codes, ends = word_codes(texts)
         starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
@@ -136,7 +180,7 @@ class ItemIndex:
         tried: set[tuple[int, int, int]] = set()
         for i, text, place in self.candidates(codes, ends).tolist():
             words = self.words[i]
-            allowed = 0 if len(words) < STEPS * 3 // 4 else int(edits * len(words))
+            allowed = int(self.edits * len(words))
             if best.get((text, i)) == 0 or (text, i, place // (allowed + 1)) in tried:
                 continue
             tried.add((text, i, place // (allowed + 1)))
@@ -148,8 +192,12 @@ class ItemIndex:
             yield text, i, distance
 
 
-def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = EDITS) -> DataFrame:
-    """A row for each document and benchmark item that it holds."""
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = EDITS, recall: float = RECALL) -> DataFrame:
+    """A row for each document and benchmark item that it holds.
+
+    ``edits`` is the share of an item's words that may differ, and ``recall`` the
+    share of the copies with so many edits that is to be found.
+    """
     items = materialize(pick(benchmark, item_id="item_id", text="text").withColumn("item_id", F.col("item_id").cast("long")), "benchmark-items")
     words = items.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
     blocks = words // BLOCK_WORDS + 1
@@ -160,12 +208,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = EDITS)
         shipped = spark.sparkContext.broadcast([tuple(row) for row in chosen])
 
         def search(batches: Iterator[pa.RecordBatch], shipped=shipped) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex(shipped.value)
+            index = ItemIndex(shipped.value, edits, recall)
             for batch in batches:
                 for at in range(0, batch.num_rows, 128):
                     some = batch.slice(at, 128)
                     names = some.column("doc_id").to_pylist()
-                    rows = [(names[text], index.ids[i], distance, len(index.words[i])) for text, i, distance in index.leaks(some.column("text").to_pylist(), edits)]
+                    rows = [(names[text], index.ids[i], distance, len(index.words[i])) for text, i, distance in index.leaks(some.column("text").to_pylist())]
                     if rows:
                         yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*rows)], schema=LEAKS)
 

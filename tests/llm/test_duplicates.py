@@ -7,9 +7,10 @@ import random
 import re
 
 import pyarrow as pa
+import pytest
 
 from linkprep.llm import repeated_spans as spans
-from linkprep.llm.benchmark_leaks import ItemIndex, benchmark_leaks, least_edits
+from linkprep.llm.benchmark_leaks import ItemIndex, benchmark_leaks, least_edits, walks_needed
 from linkprep.llm.common import pick
 from linkprep.llm.near_duplicates import choose_bands, near_duplicates
 from linkprep.llm.repeated_spans import repeated_spans
@@ -89,7 +90,7 @@ def test_a_text_that_lacks_both_ends_of_an_item_is_found_in_any_place(texts):
     item, others = words[100:140], [" ".join(words[at : at + 100]) for at in (1000, 2000)]
     inner = " ".join(item[2:-2])
     for place in range(3):
-        found = list(ItemIndex([(1, " ".join(item))]).leaks([*others[:place], inner, *others[place:]], 0.2))
+        found = list(ItemIndex([(1, " ".join(item))], 0.2).leaks([*others[:place], inner, *others[place:]]))
         assert found == [(place, 0, 4)]
 
 
@@ -102,10 +103,29 @@ def test_leak_recall_at_the_most_edits(texts):
         for place in chosen.sample(range(40), 8):
             each[place] = "other"
         changed.append(" ".join(["before"] * 5 + each + ["after"] * 5))
-    found = {(text, item) for text, item, _ in ItemIndex(items).leaks(changed, 0.2)}
+    found = {(text, item) for text, item, _ in ItemIndex(items, 0.2).leaks(changed)}
     assert sum((i, i) in found for i in range(50)) >= 45
 
 
+@pytest.mark.parametrize("size", [1, 4, *range(5, 16), 19, 20, 25])
+def test_short_items_are_found_at_the_most_edits(size):
+    chosen = random.Random(size)
+    items = [(i, " ".join(f"word{chosen.randrange(500)}" for _ in range(size))) for i in range(200)]
+    changed = []
+    for _, item in items:
+        each = item.split()
+        for place in sorted(chosen.sample(range(size), size // 5), reverse=True):
+            each[place : place + 1] = chosen.choice([["other"], [], [each[place], "more"]])
+        changed.append(" ".join(["before"] * 5 + each + ["after"] * 5))
+    found = {(text, item) for text, item, _ in ItemIndex(items, 0.2, recall=0.99).leaks(changed)}
+    assert sum((i, i) in found for i in range(200)) >= (200 if size < 20 else 194)
+
+
+def test_walks_are_added_for_a_higher_recall():
+    assert walks_needed(20, 0.2, 0.9) < walks_needed(20, 0.2, 0.99) < walks_needed(20, 0.2, 0.999)
+    assert walks_needed(40, 0.2, 0.99) < walks_needed(20, 0.2, 0.99)
+
+
 def test_empty_tables(spark, no_docs):
     assert near_duplicates(no_docs).count() == repeated_spans(no_docs).count() == 0
     assert benchmark_leaks(no_docs, pick(no_docs, item_id="doc_id", text="text")).count() == 0
