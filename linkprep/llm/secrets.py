@@ -4,8 +4,8 @@ Three patterns find assignments of passwords or keys, access key ids and long
 hexadecimal runs.  A fourth finds long words that mix small letters, capitals
 and digits but have no tell-tale context.  Every found value is hashed, and
 over the whole corpus the distinct owners and repositories that hold it are
-counted.  A value that many owners hold is a copied example; one that only few
-hold looks like a live credential.  Mixed words are reported only if they look
+counted.  A value that many owners hold, or one owner in many repositories, is a
+copied example; one that stands in few places looks like a live credential.  Mixed words are reported only if they look
 live and lie outside all other finds.
 
 Only the finds are shuffled, never the texts, and counts are combined before
@@ -33,8 +33,8 @@ PATTERNS = [
     ("mixed", r"\b(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{20,}", "^$", 20),
 ]
 BASE_KINDS = 3
-#: From so many owners on, a value counts as a copied example.
-COPIED_OWNERS = 3
+#: From so many owners or repositories on, a value counts as a copied example.
+COPIED_OWNERS, COPIED_REPOSITORIES = 3, 4
 FOUND = "array<struct<gap:int,text:string>>"
 
 
@@ -51,7 +51,8 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ow
 
     ``spans`` lists every find as kind:start:end, ``base_spans`` those of the
     first three kinds; ``n_live`` and ``n_copied`` count the finds that look
-    live and those that are copied examples.
+    live and those that are copied examples.  ``owners`` and ``repositories``
+    list how many of each hold the value of a find, in the order of ``spans``.
     """
     rows = pick(docs, doc_id=doc_id, text=text, owner=owner, repository=repository)
     body = F.coalesce("text", F.lit(""))
@@ -72,7 +73,7 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ow
 
     per_owner = spans.select("value", "owner", "repository").distinct().groupBy("value", "owner").agg(F.count("*").alias("repositories"))
     owned = per_owner.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-    known = spans.join(owned, "value").withColumn("copied", F.col("owners") >= COPIED_OWNERS)
+    known = spans.join(owned, "value").withColumn("copied", (F.col("owners") >= COPIED_OWNERS) | (F.col("repositories") >= COPIED_REPOSITORIES))
 
     is_base = F.col("kind") < BASE_KINDS
     in_row = Window.partitionBy("row").orderBy("start", "kind")
@@ -83,8 +84,8 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ow
 
     names = F.array(*[F.lit(kind) for kind, *_ in PATTERNS])
     as_text = F.concat_ws(":", F.get(names, F.col("kind")), F.col("start"), F.col("end"))
-    entry = F.struct("start", "kind", as_text.alias("span"))
-    listed = lambda entries: F.array_join(F.transform(F.array_sort(entries), lambda x: x["span"]), ",")
+    entry = F.struct("start", "kind", as_text.alias("span"), "owners", "repositories")
+    listed = lambda entries, field="span": F.array_join(F.transform(F.array_sort(entries), lambda x: x[field].cast("string")), ",")
     counts = [F.count_if(F.col("kind") == order).alias(f"n_{kind}") for order, (kind, *_) in enumerate(PATTERNS)]
     per_row = kept.groupBy("row").agg(
         *counts,
@@ -92,5 +93,7 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ow
         F.count_if("copied").alias("n_copied"),
         listed(F.collect_list(F.when(is_base, entry))).alias("base_spans"),
         listed(F.collect_list(entry)).alias("spans"),
+        listed(F.collect_list(entry), "owners").alias("owners"),
+        listed(F.collect_list(entry), "repositories").alias("repositories"),
     )
-    return scanned.select("row", "doc_id").join(per_row, "row", "left").drop("row").na.fill(0, [f"n_{kind}" for kind, *_ in PATTERNS] + ["n_live", "n_copied"]).na.fill("", ["base_spans", "spans"])
+    return scanned.select("row", "doc_id").join(per_row, "row", "left").drop("row").na.fill(0, [f"n_{kind}" for kind, *_ in PATTERNS] + ["n_live", "n_copied"]).na.fill("", ["base_spans", "spans", "owners", "repositories"])

@@ -95,6 +95,15 @@ def test_secrets_and_their_owners(spark):
     assert found[10].base_spans == "assign:0:19" and found[11].spans == ""
 
 
+def test_an_example_in_many_repositories_of_one_owner_is_copied(spark):
+    # All credentials are made up for the test.
+    example, own = "AKIA" + "EXAMPLE" * 3, "AKIA" + "PRIVATE" * 3
+    rows = [(i, f"{example} {own}" if i < 2 else example, f"r{i}", "s1") for i in range(5)]
+    found = {row.doc_id: row for row in find_secrets(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert (found[0].n_copied, found[0].n_live, found[0].owners, found[0].repositories) == (1, 1, "1,1", "5,2")
+    assert (found[4].n_copied, found[4].n_live) == (1, 0)
+
+
 def test_shortages_go_to_siblings_first(spark):
     rows = [(i, "x" * 396, lang, source) for i, (lang, source) in enumerate([("en", "a")] * 10 + [("en", "b")] * 90 + [("de", "c")] * 100)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
