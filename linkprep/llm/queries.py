@@ -14,22 +14,30 @@ from linkprep.llm.nearest_vectors import nearest_vectors as found_neighbours
 from linkprep.llm.quality import GOOD_SCORE, QualityModel, fit_quality, quality_score
 from linkprep.llm.repeated_spans import repeated_spans as cut_repeats
 from linkprep.llm.secrets import find_secrets
+from linkprep.llm.text_rules import judged_texts
+from linkprep.llm.token_alignment import aligned_documents
 from linkprep.llm.token_files import encoded_documents
 from linkprep.llm.url_filter import judge_urls, junk_pages
 from linkprep.llm.warc import archived_pages
 from linkprep.sources.tables import table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_TOKENIZER_FILE, PIECE_TOKENIZER_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Hand-kept decisions on hosts and the paths below them.
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 
 
-def tokenizer_json(folder: str | None = None) -> str:
-    """The word tokenizer's definition, from ``folder`` or ``$TOKENIZER_DIR``."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """A tokenizer's definition, from ``folder`` or ``$TOKENIZER_DIR``."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
+def tokenizer_json(folder: str | None = None) -> str:
+    """The word tokenizer's definition."""
+    return tokenizer_file(TOKENIZER_FILE, folder).decode()
+
+
 def token_id_files(spark: SparkSession, tables: str) -> DataFrame:
     """Encode all documents, write them as token files and read those back."""
     return encoded_documents(spark.read.parquet(table_path(tables, "documents")), tokenizer_json())
@@ -93,3 +101,14 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_spans(spark: SparkSession, tables: str) -> DataFrame:
     """Cut from all documents the passages that an earlier document has."""
     return cut_repeats(spark.read.parquet(table_path(tables, "documents")))
+
+
+def text_rules(spark: SparkSession, tables: str) -> DataFrame:
+    """Judge all documents by their words and their repetition."""
+    return judged_texts(spark.read.parquet(table_path(tables, "documents")))
+
+
+def token_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """Align the byte-level and the sentence-piece tokens of all documents."""
+    docs = spark.read.parquet(table_path(tables, "documents"))
+    return aligned_documents(docs, tokenizer_file(BYTE_TOKENIZER_FILE).decode(), tokenizer_file(PIECE_TOKENIZER_FILE))

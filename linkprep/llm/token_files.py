@@ -35,13 +35,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkprep.llm.common import create_file, open_file, pick
+from linkprep.llm.perfect_hash import PerfectHash, hash_levels, mixed
 from linkprep.session import materialize, scratch_path
 
 MAGIC = b"TOKSHARD"
 SHARD_BYTES = 64 << 20  # ids of one shard; bounds what a reading task holds
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 CLOSING_MARKS = ".,;:!?|$%&*#"
-SLACK = 2  # bits of a level for each of its keys
 MANIFEST = "part int, number int, path string, documents long, tokens long"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
@@ -100,7 +100,7 @@ class WordEncoder:
 def _cut(word: str) -> tuple[str, str]:
     """A word's letters and its closing marks, or the word whole if it has others."""
     letters = word.rstrip(CLOSING_MARKS)
-    if not letters.isalpha():
+    if not (letters.isalpha() and letters.lower().isalpha()):  # a small dotted capital I ends in a mark
         return word, ""
     return letters.lower() if letters.isascii() else letters, word[len(letters) :]
 
@@ -111,48 +111,10 @@ def shared_encoder(tokenizer_json: str, end_id: int) -> WordEncoder:
     return WordEncoder(tokenizer_json, end_id)
 
 
-def mixed(keys: np.ndarray, seed: int) -> np.ndarray:
-    """A 64-bit hash of integer keys, another one for each seed."""
-    x = keys.astype(np.uint64) + np.uint64((0x9E3779B97F4A7C15 * (seed + 1)) & 0xFFFFFFFFFFFFFFFF)
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 def fingerprints(keys: np.ndarray) -> np.ndarray:
     return (mixed(keys, 1 << 20) >> np.uint64(32)).astype(np.uint32)
 
 
-def hash_levels(keys: np.ndarray) -> list[np.ndarray]:
-    """Rows of bits that give each of these distinct keys a bit of its own."""
-    levels = []
-    while len(keys):
-        place = mixed(keys, len(levels)) % np.uint64(SLACK * len(keys))
-        alone = np.bincount(place.astype(np.int64), minlength=SLACK * len(keys)) == 1
-        levels.append(alone)
-        keys = keys[~alone[place.astype(np.int64)]]
-    return levels
-
-
-class PerfectHash:
-    """Slots 0 to n - 1 for n distinct keys, from the bits of ``hash_levels``."""
-
-    def __init__(self, levels: list[np.ndarray]) -> None:
-        self.levels = levels
-        self.before = [np.cumsum(bits) - bits for bits in levels]
-        self.first = np.cumsum([0, *(bits.sum() for bits in levels)])
-
-    def slots(self, keys: np.ndarray) -> np.ndarray:
-        """The slot of each key, -1 where no level has its bit."""
-        out = np.full(len(keys), -1, np.int64)
-        for level, bits in enumerate(self.levels):
-            left = np.flatnonzero(out < 0)
-            place = (mixed(keys[left], level) % np.uint64(len(bits))).astype(np.int64)
-            hit = bits[place]
-            out[left[hit]] = self.first[level] + self.before[level][place[hit]]
-        return out
-
-
 class ShardWriter:
     """Writes one shard: ids as they come, keys and index at the end."""
 

@@ -16,7 +16,7 @@ from linkprep.llm.nearest_vectors import nearest_vectors
 from linkprep.llm.quality import fit_quality, quality_score
 from linkprep.llm.queries import URL_RULES, tokenizer_json, url_verdicts
 from linkprep.llm.secrets import find_secrets
-from linkprep.llm.token_files import Shard, encoded_documents, write_token_files
+from linkprep.llm.token_files import Shard, WordEncoder, encoded_documents, write_token_files
 from linkprep.llm.url_filter import judge_urls, junk_pages
 from linkprep.llm.warc import archived_pages, read_records, record
 
@@ -35,6 +35,15 @@ def test_token_files_hold_the_ids_of_whole_texts(docs, texts, scratch):
     assert all(shard.get(99) is None for shard in shards)
 
 
+def test_words_are_encoded_like_whole_texts():
+    from tokenizers import Tokenizer
+
+    texts = ["It is. Is it?", "DIYARBAKI\u0130? \u0130, \u0130\u0130x", "e\u0301! \u00c9!?", "it's 12,5 $x% a\u00a0b", "\n\t x\r\ny", "stra\u00dfe. STRA\u1e9eE."]
+    tokenizer, encoder = Tokenizer.from_str(tokenizer_json()), WordEncoder(tokenizer_json(), 1)
+    found = [np.frombuffer(ids, encoder.kind).tolist() for ids in encoder.encode(texts)]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids + [1] for text in texts]
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://a/é", "<p>x</p>"), (2, None, "<p>x</p>"), (3, "http://b", None), (4, "http://c", ""), (-5, "http://d", "y" * 2_000_000)]
     rows = {row.page_id: row for row in archived_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
