@@ -8,8 +8,7 @@ doesn't extend is maximal; the spans of all maximal repeats of ``LEAST_REPEAT``
 words and more are united.  A text fails if they cover too much of it or if the
 longest one is too long.
 
-Texts are judged each for itself, whole, a few megabytes at a time or one text if
-it is longer; nothing is shuffled.  Words are runs of anything but ASCII blanks.
+Texts are judged each for itself, whole, ``BATCH_ROWS`` at a time; nothing is shuffled.  Words are runs of anything but ASCII blanks.
 A null text has no words and fails like an empty one.  Repeated rows are judged
 alike, each for itself.
 """
@@ -24,13 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkprep.llm.common import pick
-from linkprep.llm.repeated_spans import flat_bytes, small_batches
+from linkprep.llm.repeated_spans import flat_bytes
 from linkprep.llm.words import powers_of_base, stirred
 
 LEAST_WORDS = 50
 LEAST_REPEAT = 5  # words; shorter repeats are common in any prose
 MOST_REPEATED = 0.3  # share of a text's words in repeats
 LONGEST_REPEAT = 100
+BATCH_ROWS = 256
 SYMBOLS = b"#*$%&|<>"
 BLANK, SYMBOL = (np.isin(np.arange(256), list(chosen)) for chosen in (b" \t\n\x0b\x0c\r", SYMBOLS))
 RULES = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean, n_repeats long, repeated_words long, longest_repeat long"
@@ -153,11 +153,11 @@ def judged_texts(docs: DataFrame, most_repeated: float = MOST_REPEATED, longest_
     """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            found = text_figures(*flat_bytes(batch.column("text")))
+        for some in (batch.slice(at, BATCH_ROWS) for batch in batches for at in range(0, batch.num_rows, BATCH_ROWS)):
+            found = text_figures(*flat_bytes(some.column("text")))
             words = found["n_words"]
             failed = (words < LEAST_WORDS) | (100 * found["n_repeat_words"] > 50 * words)
-            found |= {"doc_id": batch.column("doc_id"), "base_failed": failed}
+            found |= {"doc_id": some.column("doc_id"), "base_failed": failed}
             found["kept"] = ~failed & (found["repeated_words"] <= most_repeated * words) & (found["longest_repeat"] <= longest_repeat)
             yield pa.RecordBatch.from_pydict({name.split()[0]: found[name.split()[0]] for name in RULES.split(", ")})
 
