@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -94,6 +95,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return store.exists(folder)
 
 
+def first_lines(spark: SparkSession, path: str) -> Iterator[str]:
+    """The lines of the file at ``path``, or of the first file in that folder, read one at a time."""
+    folder, store = _folder(spark, path)
+    found = store.getFileStatus(folder)
+    if found.isDirectory():
+        files = [each for each in store.listStatus(folder) if each.isFile() and each.getLen() and each.getPath().getName()[0] not in "._"]
+        if not files:
+            return
+        found = files[0]
+    java = spark.sparkContext._jvm.java.io
+    reader = java.BufferedReader(java.InputStreamReader(store.open(found.getPath()), "UTF-8"))
+    try:
+        while (line := reader.readLine()) is not None:
+            yield line
+    finally:
+        reader.close()
+
+
 def drop_scratch(spark: SparkSession, path: str) -> None:
     """Remove a table that this run wrote to a ``scratch_path`` and needs no more."""
     folder, store = _folder(spark, path)
