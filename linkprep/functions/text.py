@@ -20,6 +20,8 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from linkprep.functions.scripts import romanized
+
 # Latin letters whose ASCII spelling does not follow from Unicode
 # decomposition.  These are the conventional transliterations used for
 # record linkage (the same spellings as the common ``unidecode`` package).
@@ -64,10 +66,10 @@ CYRILLIC_LETTERS = {
 }
 
 # Code point ranges whose characters are folded by decomposition:
-# Latin-1 Supplement, Latin Extended-A/B, IPA-free Latin Extended Additional,
+# Latin-1 Supplement, Latin Extended-A/B, phonetic letters, Latin Extended Additional,
 # General Punctuation spaces and the full-width ASCII forms.
 _DECOMPOSED_RANGES = (
-    (0x00A0, 0x024F),
+    (0x00A0, 0x02AF),
     (0x1E00, 0x1EFF),
     (0x2000, 0x200A),
     (0x202F, 0x202F),
@@ -179,25 +181,28 @@ def ascii_fold(col: Column | str, extra: dict[str, str] | None = None) -> Column
     ASCII characters are kept as they are (case, digits and punctuation
     included); Latin letters lose their diacritics and keep their case;
     ``ß``, ``æ``, ``œ``, ``þ`` and similar become their conventional
-    spellings; Greek and Cyrillic letters are romanized; no-break and other
+    spellings; letters of other scripts are romanized; no-break and other
     Unicode spaces become a plain space; everything else that is not ASCII
-    (combining marks, emoji, unmapped scripts) is removed.  NULL becomes ''.
+    (combining marks, emoji) is removed.  NULL becomes ''.
 
-    ``extra`` adds or overrides spellings (one character to ASCII text), for
-    scripts or conventions the built-in table does not cover.
+    ``extra`` adds or overrides spellings (one character to ASCII text).
     """
     return _folded(F.coalesce(F.col(col) if isinstance(col, str) else col, F.lit("")), extra)
 
 
 def _folded(c: Column, extra: dict[str, str] | None, small_only: bool = False) -> Column:
     expansions, source, target, expansion_class = _fold_plan(tuple(sorted((extra or {}).items())), small_only)
+    given = c
+    for k, v in (extra or {}).items():  # before the letters get their usual spelling
+        c = F.replace(c, F.lit(k), F.lit(v))
+    c = romanized(c)
     expanded = c
     for k, v in expansions:
         expanded = F.replace(expanded, F.lit(k), F.lit(v))
     expanded = F.when(c.rlike(expansion_class), expanded).otherwise(c)
     folded = F.regexp_replace(F.translate(expanded, source, target), r"[^\x00-\x7F]", "")
     # ASCII fast path: byte length equals character length only for ASCII.
-    return F.when(F.octet_length(c) == F.length(c), c).otherwise(folded)
+    return F.when(F.octet_length(given) == F.length(given), given).otherwise(folded)
 
 
 def keep_letters(col: Column | str, keep_spaces: bool = True) -> Column:

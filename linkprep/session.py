@@ -95,6 +95,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return store.exists(folder)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in the folder at ``path``, none if there is no such folder."""
+    folder, store = _folder(spark, path)
+    return [each.getPath().getName() for each in store.listStatus(folder)] if store.exists(folder) else []
+
+
 def first_lines(spark: SparkSession, path: str) -> Iterator[str]:
     """The lines of the file at ``path``, or of the first file in that folder, read one at a time."""
     folder, store = _folder(spark, path)
