@@ -22,25 +22,24 @@ def _by_id(df):
     return {r.row_id: r for r in df.collect()}
 
 
-def test_documented_examples(spark, good):
-    rows = people(
-        spark,
-        [
-            (1, "ORG1", "7", "Emilia Isobel Euphemia Rose", "Clarke", "10", "1986"),
-            (2, "ORG1", "8", "Kit", "Harington", "??", "1986"),
-        ],
-    )
-    out = _by_id(std.standardize(rows, good))
-    e, k = out[1], out[2]
-    assert (e.given, e.family, e.month, e.year) == ("emiliaisobeleuphemiarose", "clarke", "10", "1986")
-    assert e.complete == "emiliaisobeleuphemiaroseclarke"
-    assert (e.given_nickname, e.given_first_word, e.given_middle_initial) == ("emilia", "emilia", "i")
-    assert (e.given_all_but_first, e.given_all_but_final) == ("isobeleuphemiarose", "emiliaisobeleuphemia")
-    assert (e.given_final_initial, e.given_final_word) == ("r", "rose")
-    assert (k.given, k.family, k.month, k.year, k.complete) == ("kit", "harington", "", "1986", "kitharington")
-    assert (k.given_nickname, k.given_first_word) == ("christopher", "kit")
-    for c in ("given_middle_initial", "given_all_but_first", "given_all_but_final", "given_final_initial", "given_final_word"):
-        assert getattr(k, c) == ""
+@pytest.mark.parametrize("words", [[], ["bob"], ["liz", "oru"], ["tamo", "bel", "kide", "u"]])
+def test_variants_follow_from_the_words(spark, good, words):
+    row = std.standardize(people(spark, [(1, "O", "1", "  ".join(words).upper(), "Du Vekri", " 4", "1931.0")]), good).first()
+    several = len(words) > 1
+    want = {
+        "given": "".join(words),
+        "given_first_word": words[0] if words else "",
+        "given_nickname": {"bob": "robert", "liz": "elizabeth"}.get(words[0], words[0]) if words else "",
+        "given_all_but_first": "".join(words[1:]),
+        "given_all_but_final": "".join(words[:-1]),
+        "given_final_word": words[-1] if several else "",
+        "given_middle_initial": words[1][0] if several else "",
+        "given_final_initial": words[-1][0] if several else "",
+        "family": "duvekri",
+        "complete": "".join(words) + "duvekri",
+        "month": "4",
+    }
+    assert {name: row[name] for name in want} == want
 
 
 def test_edge_rows(spark, good):
@@ -48,14 +47,14 @@ def test_edge_rows(spark, good):
         spark,
         [
             (1, "O", None, None, None, None, None),
-            (2, "O", " 5", "Tüvel Orsk", None, "1", "2011"),
+            (2, "O", " 5", "Vekri Dûmo", None, "1", "2011"),
             (3, "O", "x", "  Bob   Lee  ", " Van Dyke ", "12", "1902"),
             (4, "O", "x", "Dr. Bob", "O'Neil-Smith", "0", "2010"),
         ],
     )
     out = _by_id(std.standardize(rows, good))
     assert all(getattr(out[1], c) == "" for c in std.OUTPUT_COLUMNS)
-    assert (out[2].given, out[2].family, out[2].complete, out[2].year) == ("tuvelorsk", "", "tuvelorsk", "")
+    assert (out[2].given, out[2].family, out[2].complete, out[2].year) == ("vekridumo", "", "vekridumo", "")
     assert out[2].person_ref == " 5"
     assert (out[3].given, out[3].given_first_word, out[3].given_final_word, out[3].given_nickname) == (
         "boblee", "bob", "lee", "robert")

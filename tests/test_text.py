@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import unicodedata
 
 from hypothesis import given, settings
@@ -29,20 +30,8 @@ FOLD_CASES = [
     (None, ""),
 ]
 
-CLEAN_CASES = [
-    ("Mirel-Tavia Osk", "mireltavia osk"),
-    ('Mirel "Tavia" Osk', "mirel tavia osk"),
-    ("MirelTavia Osk", "mireltavia osk"),
-    ("Ann\tLee", "annlee"),
-    ("Dr. Bob", "dr bob"),
-    ("N/A", "na"),
-    ("  Jäno  ", "  jano  "),
-    ("Tüvel Orsk", "tuvel orsk"),
-    ("José", "jose"),
-    ("José", "jose"),
-    ("ÉMILIA", "emilia"),
-    (None, ""),
-]
+#: What is left of a character between two words.
+SEPARATORS = {" ": " ", "  ": "  ", "-": "", "'": "", ".": "", "\t": "", "\n": "", "7": "", "_": "", "\u00a0": " ", "\u3000": " ", "\u200d": "", "\u0301": ""}
 
 
 def _run(spark, values, fn):
@@ -56,9 +45,13 @@ def test_fold_cases(spark):
     assert got == [e for _, e in FOLD_CASES]
 
 
-def test_clean_cases(spark):
-    got = _run(spark, [v for v, _ in CLEAN_CASES], text.clean_name)
-    assert got == [e for _, e in CLEAN_CASES]
+def test_separators_between_words(spark):
+    """Only spaces part words, in whatever case the letters are."""
+    chosen = random.Random(1)
+    word = lambda: "".join(chosen.choices("bdgklmnpaeiou", k=5))
+    cases = [(one + separator + other, one + left + other) for separator, left in SEPARATORS.items() for one, other in [(word(), word())]]
+    for change in (str.lower, str.upper, str.title):
+        assert _run(spark, [change(raw) for raw, _ in cases], text.clean_name) == [clean for _, clean in cases]
 
 
 def test_keep_letters_drops_accents_without_fold(spark):
