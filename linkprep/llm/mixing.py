@@ -36,14 +36,16 @@ def _shared_out(nodes: DataFrame, parents: list[str], weight: Column) -> DataFra
 
     With the children in order of capacity by weight, the fair share of a unit
     of weight is the highest that any of them leaves for itself and the rest.
+    Children of weight 0 get nothing.
     """
     weighted = nodes.withColumn("weight", weight)
     family = Window.partitionBy(*parents)
-    in_order = family.orderBy(F.col("capacity") / F.col("weight"), F.col("name"))
+    in_order = family.orderBy(F.coalesce(F.try_divide("capacity", "weight"), F.lit(float("inf"))), F.col("name"))
     before = F.coalesce(F.sum("capacity").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     left = F.sum("weight").over(in_order.rowsBetween(0, Window.unboundedFollowing))
-    shares = weighted.withColumn("share", (F.col("budget") - before) / left)
-    return shares.withColumn("budget", F.least(F.col("capacity"), F.max("share").over(family) * F.col("weight"))).drop("share", "weight")
+    shares = weighted.withColumn("share", F.try_divide(F.col("budget") - before, left))
+    highest = F.coalesce(F.max("share").over(family), F.lit(0))
+    return shares.withColumn("budget", F.least(F.col("capacity"), highest * F.col("weight"))).drop("share", "weight")
 
 
 def source_budgets(sizes: DataFrame, part: float, epochs: int, weights: dict[str, float]) -> DataFrame:

@@ -56,17 +56,22 @@ class Forest:
     def strings(vectors: np.ndarray, planes: np.ndarray) -> np.ndarray:
         return ((vectors @ planes > 0) * (np.int64(1) << np.arange(BITS - 1, -1, -1))).sum(axis=1)
 
-    def candidates(self, queries: np.ndarray, wanted: int) -> Iterator[np.ndarray]:
-        """For each query the vectors under its longest prefixes, ``wanted`` or more with repeats."""
+    def candidates(self, queries: np.ndarray, wanted: int, least: int) -> Iterator[np.ndarray]:
+        """For each query the vectors under its longest prefixes.
+
+        They are ``wanted`` or more, one in several trees counted again, and ``least``
+        different ones or all that there are.
+        """
         even = np.hstack([queries, np.zeros((len(queries), 1))])
         own = [self.strings(even, planes) for planes in self.planes]
         low, high = np.zeros((2, TREES, len(queries)), np.int64)
-        open_ = np.arange(len(queries))
+        open_, reached = np.arange(len(queries)), np.zeros(len(queries), np.int64)
         for free in range(BITS + 1):  # bits below the prefix
             for tree, (strings, _) in enumerate(self.trees):
                 start = own[tree][open_] >> free << free
                 low[tree, open_] = np.searchsorted(strings, start)
                 high[tree, open_] = np.searchsorted(strings, start + (1 << free))
+            reached[open_] = free
             open_ = open_[(high - low)[:, open_].sum(axis=0) < wanted]
             if not len(open_):
                 break
@@ -74,6 +79,12 @@ class Forest:
             mark = np.zeros(len(self.trees[0][0]), bool)
             for tree, (_, order) in enumerate(self.trees):
                 mark[order[low[tree, i] : high[tree, i]]] = True
+            for free in range(reached[i] + 1, BITS + 1):
+                if np.count_nonzero(mark) >= least:
+                    break
+                for tree, (strings, order) in enumerate(self.trees):
+                    start = own[tree][i] >> free << free
+                    mark[order[slice(*np.searchsorted(strings, [start, start + (1 << free)]))]] = True
             yield np.flatnonzero(mark)
 
 
@@ -94,7 +105,7 @@ def _searcher(shipped: Broadcast, share: float, count: int) -> Callable[[pa.Tabl
         held = np.array(shard.column("vector").combine_chunks().flatten()).reshape(len(ids), -1)
         many = np.array([len(each) for each in ids])
         out = []
-        for name, point, near in zip(names, points, Forest(held).candidates(points, int(share * len(ids) * TREES / 4) + count)):
+        for name, point, near in zip(names, points, Forest(held).candidates(points, int(share * len(ids) * TREES / 4) + count, count + 1)):
             scores = (held[near] * point).sum(axis=1)
             if len(near) > count + 1:  # the query's own entry may hold no other id
                 least = np.partition(scores, -count - 1)[-count - 1]

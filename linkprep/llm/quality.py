@@ -30,6 +30,7 @@ DIMENSIONS = 48
 NEIGHBOURS = 15
 SHARPNESS = 16  # power of the similarity that a vote weighs
 GOOD_SCORE = 0.3
+UNKNOWN_SCORE = 0.5  # of all texts, if no label is known
 CHARACTERS = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t", "\n\r", ".,", "!?", "|", "$%&*#~^", "@:/\\", "'\"-()", "<>{}[]=;_+`"]
 KIND = np.full(256, 13, np.uint16)
 KIND[:128] = [next((i + 1 for i, group in enumerate(CHARACTERS) if chr(code) in group), 0) for code in range(128)]
@@ -68,6 +69,8 @@ class QualityModel:
 
     def scores(self, shares: np.ndarray) -> np.ndarray:
         """The weighted share of good labels among the nearest labelled texts."""
+        if not len(self.vectors):
+            return np.full(len(shares), UNKNOWN_SCORE)
         near = self.vectors_of(shares) @ self.vectors.T
         nearest = np.argpartition(-near, min(NEIGHBOURS, near.shape[1]) - 1, axis=1)[:, :NEIGHBOURS]
         weight = np.maximum(np.take_along_axis(near, nearest, 1), 0).astype(float) ** SHARPNESS
@@ -87,7 +90,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
     rows = texts.dropDuplicates(["doc_id"]).select(packed("text").alias("shares"), "quality").collect()
     if not rows:
-        raise ValueError("no labelled document to learn from")
+        return QualityModel(np.zeros(TERMS), np.zeros((TERMS, 0)), np.zeros((0, 0)), np.zeros(0))
     shares = np.stack([np.frombuffer(row.shares, np.float32) for row in rows])
     weights = np.log((1 + len(rows)) / (1 + (shares > 0).sum(axis=0))).astype(np.float32) + np.float32(0.1)
     used = np.flatnonzero(shares.any(axis=0))

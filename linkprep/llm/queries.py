@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkprep.llm.benchmark_leaks import benchmark_leaks as leaked_items
+from linkprep.llm.common import pick
 from linkprep.llm.mixing import mixed_documents
 from linkprep.llm.near_duplicates import near_duplicates as joined_near_duplicates
 from linkprep.llm.nearest_vectors import nearest_vectors as found_neighbours
@@ -83,7 +84,7 @@ def learned_quality(spark: SparkSession, tables: str) -> QualityModel:
 
 def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Score the quality of all documents."""
-    docs = spark.read.parquet(table_path(tables, "documents"))
+    docs = pick(spark.read.parquet(table_path(tables, "documents")), doc_id="doc_id", text="text")
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), quality_score(docs, learned_quality(spark, tables)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
 

@@ -30,7 +30,7 @@ PATTERNS = [
     ("assign", KEYWORD + r"[A-Za-z0-9+/_.=-]+", f"^{KEYWORD}", 6),
     ("access", r"AKIA[A-Z0-9]+", "^$", 20),
     ("hex", r"[0-9a-f]{24,}", "^$", 24),
-    ("mixed", r"\b(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{20,}", "^$", 20),
+    ("mixed", r"\b[A-Za-z0-9_-]{20,}", "^$", 20),
 ]
 BASE_KINDS = 3
 #: From so many owners or repositories on, a value counts as a copied example.
@@ -66,7 +66,7 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ow
         before = Window.partitionBy("row").orderBy("at")
         end = F.sum(F.col("match.gap") + F.length("match.text")).over(before)
         span = match.select("row", "owner", "repository", F.lit(order).alias("kind"), (end - F.length("match.text")).alias("start"), end.alias("end"), value.alias("value"))
-        mixes = F.lit(order < BASE_KINDS) | (F.col("value").rlike("[a-z]") & F.col("value").rlike("[A-Z]"))
+        mixes = F.lit(order < BASE_KINDS) | (F.col("value").rlike("[a-z]") & F.col("value").rlike("[A-Z]") & F.col("value").rlike("[0-9]"))
         each.append(span.filter((F.length("value") >= least) & mixes))
     spans = each[0].unionByName(each[1]).unionByName(each[2]).unionByName(each[3])
     spans = materialize(spans.withColumn("value", F.sha2("value", 256)), "secret-spans")
