@@ -8,6 +8,8 @@ together, and rows without one are only dropped for their quality.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,14 +26,24 @@ from linkprep.sources.tables import table_path
 MIXED_PART = 0.8
 
 
+def _filtered(docs: DataFrame, column: str, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The rows that ``keep`` keeps, given the table under plain names and the name of ``column``.
+
+    Documents may have further columns whose names clash with those used here.
+    """
+    plain = docs.toDF(*[f"column{i}" for i in range(len(docs.columns))])
+    return keep(plain, f"column{docs.columns.index(column)}").toDF(*docs.columns)
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose ids are not in the column ``dropped_id``."""
-    return docs.join(dropped.distinct(), docs["doc_id"] == F.col("dropped_id"), "left_anti")
+    return _filtered(docs, "doc_id", lambda rows, doc_id: rows.join(dropped.distinct(), F.col(doc_id) == F.col("dropped_id"), "left_anti"))
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the documents that resemble those labelled as good."""
-    return docs.filter(quality_score(docs, learned_quality(spark, tables)) >= GOOD_SCORE)
+    model = learned_quality(spark, tables)
+    return _filtered(docs, "text", lambda rows, text: rows.filter(quality_score(rows, model, text) >= GOOD_SCORE))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -48,7 +60,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep as much of each source as its weight allows."""
     mixed = mixed_documents(docs, part=MIXED_PART, epochs=1).select(F.col("doc_id").alias("mixed_id"))
-    return docs.join(mixed.distinct(), docs["doc_id"].eqNullSafe(F.col("mixed_id")), "left_semi")
+    return _filtered(docs, "doc_id", lambda rows, doc_id: rows.join(mixed.distinct(), F.col(doc_id).eqNullSafe(F.col("mixed_id")), "left_semi"))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
