@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linkprep.functions.scripts import letters_by_script
 from linkprep.functions.text import clean_name
-from linkprep.operators import masters, matching
+from linkprep.operators import masters, matching, probability
 from linkprep.operators import standardize as std
 from linkprep.operators import versions as ver
 from linkprep.plans.intake import person_key
@@ -89,3 +89,14 @@ def names_lost_by_script(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_word = found.groupBy("word", "script").agg((F.max("wiped") & (F.count("*") > 1)).alias("lost"))
     per_row = words.join(per_word, "word").groupBy("row_id", "script").agg(F.max("lost").alias("lost"))
     return per_row.groupBy("script").agg(F.count("*").alias("rows"), F.count_if("lost").alias("lost"))
+
+
+def link_people_by_probability(spark: SparkSession, tables_dir: str, least: float = 0.9) -> DataFrame:
+    """Pairs of people of different organisations who are probably the same person.
+
+    People of an organisation with equal fields are listed as one, by their smallest
+    ``person_key`` and their number.
+    """
+    rows = standardized_versions(spark, tables_dir).filter("person_key IS NOT NULL")
+    people = materialize(ver.latest_versions(rows, list(probability.FIELDS)).select(*ver.PERSON, *probability.FIELDS), "current-people")
+    return probability.probable_links(people, materialize(probability.compared_pairs(people), "compared-pairs"), least)

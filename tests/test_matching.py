@@ -137,6 +137,27 @@ def test_every_person_has_one_master(spark, tables, clean, scratch):
     assert crosswalk.count() == crosswalk.select("org_code", "person_key").distinct().count() == len(current(clean))
 
 
+def test_probable_links_find_the_same_people(spark, scratch):
+    chosen = random.Random(6)
+    name = lambda size: "".join(chosen.choices("abdegiklmnorstu", k=size))
+    given, families = [name(5) for _ in range(40)], [name(6) for _ in range(60)]
+    rows = []
+    for i in range(600):
+        first, middle, family, month, year = chosen.choice(given), chosen.choice(["", *given]), chosen.choice(families), chosen.randrange(1, 13), chosen.randrange(1930, 2000)
+        rows.append((len(rows), "A", str(i), f"{first} {middle}", family, str(month), str(year)))
+        if i % 2:  # the other organisation has half of them, one in four with a field that differs
+            slip = chosen.randrange(12)
+            rows.append((len(rows), "B", str(i), f"{first} {'' if slip == 0 else middle}", name(6) if slip == 1 else family, str(month % 12 + 1 if slip == 2 else month), str(year)))
+        else:
+            rows.append((len(rows), "B", f"other {i}", f"{chosen.choice(given)} {chosen.choice(given)}", chosen.choice(families), str(chosen.randrange(1, 13)), str(chosen.randrange(1930, 2000))))
+    people(spark, rows).write.parquet(os.path.join(scratch, "person_rows.parquet"))
+    lookup(spark, GOOD_LOOKUP).write.parquet(os.path.join(scratch, "name_groups.parquet"))
+    links = matching.link_people_by_probability(spark, scratch).collect()
+    right = {row.person_key_a for row in links if row.person_key_a == row.person_key_b}
+    assert len(right) >= 0.95 * 300 and len(right) >= 0.97 * len(links)
+    assert all(0.9 <= row.probability <= 1 for row in links)
+
+
 def test_names_lost_by_script(spark, scratch):
     names = ["Ann Ж.", "Мария", "דוד כהן", "محمد", "김민준", "王小明", "さくら", "カタカナ", "สมชาย", "रमेश", "გიორგი", "Արամ", "Νίκος", "𒀀𒀁 Ann", "12", None]
     people(spark, [(i, "A", "1", name, "é", "1", "1980") for i, name in enumerate([*names, "é"])]).write.parquet(os.path.join(scratch, "person_rows.parquet"))
