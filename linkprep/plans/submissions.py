@@ -84,9 +84,13 @@ def file_row_counts(files: DataFrame) -> DataFrame:
 def _file_column_names(extra_names: Column) -> tuple[Column, Column]:
     """A clean file's column names: renamed extras plus derived, sorted."""
     outputs = F.array(*[F.lit(c) for c in _DERIVED])
+    # One prefix more than any name of the file has, so that a new name is never taken.
+    had = F.transform(extra_names, lambda k: F.length(F.regexp_extract(k, f"^((?:{CLASH_PREFIX})*)", 1)))
+    times = F.coalesce(F.array_max(had), F.lit(0)) / len(CLASH_PREFIX) + 1
+    prefix = F.repeat(F.lit(CLASH_PREFIX), times.cast("int"))
     renamed = F.transform(
         extra_names,
-        lambda k: F.when(F.array_contains(outputs, F.lower(k)), F.concat(F.lit(CLASH_PREFIX), k)).otherwise(k),
+        lambda k: F.when(F.array_contains(outputs, F.lower(k)), F.concat(prefix, k)).otherwise(k),
     )
     return renamed, F.array_sort(F.array_distinct(F.concat(renamed, outputs)))
 

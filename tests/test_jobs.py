@@ -91,6 +91,14 @@ def test_people_csv_read_from_files(spark, scratch):
     assert [(r.name_first_middle, r.extra["id"]) for r in rows] == [("Lee, Ann", "  07")]
 
 
+def test_clashing_names_stay_apart_in_a_clean_file(spark, scratch):
+    text = "name_first_middle,name_last,mob,yob,given,source_given\nKit,Lee,1,1980,a,b\n"  # a made-up submission
+    files = spark.createDataFrame([(1, "x.csv", bytearray(text.encode()))], "batch_id bigint, path string, content binary")
+    sub.standardize_csv_submissions_job(spark, files, std.prepared_lookup(lookup(spark, GOOD_LOOKUP)), scratch)
+    (row,) = spark.read.csv(os.path.join(scratch, "clean", "batch_id=1"), header=True).collect()
+    assert (row["given"], row["source_given"], row["source_source_given"]) == ("kit", "b", "a")
+
+
 def test_distinct_rows_keep_one_row_per_row_id(spark, data_root):
     from pyspark.sql import functions as F
 
