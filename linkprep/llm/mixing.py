@@ -27,6 +27,7 @@ from linkprep.session import materialize
 LEVELS = ["domain", "lang", "source"]
 LONG_TOKENS = 1024
 RANGE_BITS = 16
+BROADCAST_SOURCES = 100_000  # more are joined with a shuffle
 #: Weights among siblings by path; others weigh 1.
 WEIGHTS = {"long": 1.0, "short": 2.0, "long/en": 6.0, "short/en": 6.0, "long/de": 2.0, "short/de": 2.0, "long/fr": 2.0, "short/fr": 2.0}
 
@@ -81,11 +82,13 @@ def mixed_documents(docs: DataFrame, part: float = 1.0, epochs: int = 4, seed: i
     plans = materialize(budgets.select(*LEVELS, (F.expr("budget div tokens")).alias("whole"), (F.col("budget") % F.col("tokens")).alias("rest")), "source-budgets")
 
     place = F.xxhash64(F.lit(seed), "whole", "doc_id", "tokens")
-    dealt = sized.join(plans, LEVELS).withColumn("place", place).withColumn("range", F.shiftrightunsigned("place", 64 - RANGE_BITS))
+    few = plans.count() <= BROADCAST_SOURCES
+    of_source = lambda table: F.broadcast(table) if few else table  # a row for each source
+    dealt = sized.join(of_source(plans), LEVELS).withColumn("place", place).withColumn("range", F.shiftrightunsigned("place", 64 - RANGE_BITS))
     ranges = dealt.groupBy(*LEVELS, "range", "rest").agg(F.sum("tokens").alias("held"))
     to_here = F.sum("held").over(Window.partitionBy(*LEVELS).orderBy("range"))
     cuts = ranges.withColumn("before", to_here - F.col("held")).filter((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("held")))
-    marked = dealt.join(cuts.select(*LEVELS, F.col("range").alias("cut"), "before"), LEVELS, "left")
+    marked = dealt.join(of_source(cuts.select(*LEVELS, F.col("range").alias("cut"), "before")), LEVELS, "left")
 
     in_cut = F.col("range") == F.col("cut")
     within = Window.partitionBy(*LEVELS).orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
