@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from linkprep.operators import components
 
 BLOCK = ["given_nickname", "family", "year"]
+# What candidate pairs are compared on within their block.
+COMPARED = {"same_month": "month", "same_complete": "complete"}
 
 
 def _filled(*cols: str) -> Column:
@@ -51,7 +53,7 @@ def block_sizes(clean: DataFrame) -> DataFrame:
     )
 
 
-def cross_org_pairs(clean: DataFrame) -> DataFrame:
+def cross_org_pairs(clean: DataFrame, compared: dict[str, str] = COMPARED) -> DataFrame:
     """Unordered pairs of rows from different organisations sharing a block.
 
     The join never forms a pair of two rows of the same organisation: each
@@ -61,9 +63,11 @@ def cross_org_pairs(clean: DataFrame) -> DataFrame:
     other organisation and takes part in at least that many pairs, so the
     work is bounded by the size of the result even when one organisation
     dominates a block.  The per-block organisation lists are bounded by the
-    number of senders.
+    number of senders.  Each column named in ``compared`` tells whether both
+    rows agree on that field and have it filled.
     """
-    rows = clean.where(_filled(*BLOCK)).select(*BLOCK, "row_id", "org_code", "month", "complete")
+    fields = list(compared.values())
+    rows = clean.where(_filled(*BLOCK)).select(*BLOCK, "row_id", "org_code", *fields)
     block_orgs = (
         rows.groupBy(*BLOCK)
         .agg(F.collect_set("org_code").alias("__orgs"))
@@ -73,8 +77,7 @@ def cross_org_pairs(clean: DataFrame) -> DataFrame:
         *BLOCK,
         "row_id",
         "org_code",
-        "month",
-        "complete",
+        *fields,
         F.explode(F.array_remove("__orgs", F.col("org_code"))).alias("__other"),
     )
     keyed = spread_out.select(
@@ -83,31 +86,28 @@ def cross_org_pairs(clean: DataFrame) -> DataFrame:
         F.greatest("org_code", "__other").alias("__hi"),
         (F.col("org_code") < F.col("__other")).alias("__is_lo"),
         "row_id",
-        "month",
-        "complete",
+        *fields,
     )
     key = [*BLOCK, "__lo", "__hi"]
     lo = keyed.where(F.col("__is_lo")).select(
         *key,
         F.col("row_id").alias("__id_l"),
-        F.col("month").alias("__month_l"),
-        F.col("complete").alias("__complete_l"),
+        *[F.col(f).alias(f"__{f}_l") for f in fields],
     )
     hi = keyed.where(~F.col("__is_lo")).select(
         *key,
         F.col("row_id").alias("__id_h"),
-        F.col("month").alias("__month_h"),
-        F.col("complete").alias("__complete_h"),
+        *[F.col(f).alias(f"__{f}_h") for f in fields],
     )
     pairs = lo.join(hi, key)
     return pairs.select(
         F.least("__id_l", "__id_h").alias("row_id_a"),
         F.greatest("__id_l", "__id_h").alias("row_id_b"),
         *BLOCK,
-        ((F.col("__month_l") != "") & (F.col("__month_l") == F.col("__month_h"))).alias(
-            "same_month"
-        ),
-        (F.col("__complete_l") == F.col("__complete_h")).alias("same_complete"),
+        *[
+            ((F.col(f"__{f}_l") != "") & (F.col(f"__{f}_l") == F.col(f"__{f}_h"))).alias(name)
+            for name, f in compared.items()
+        ],
     )
 
 

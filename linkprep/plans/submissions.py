@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkprep.operators import column_names
 from linkprep.operators import standardize as std
 from linkprep.sources import csv_io, csv_text
 from linkprep.sources.nicknames import LookupPlan
@@ -225,3 +226,8 @@ def rejected_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Submitted files refused by the header check, with the inputs they lack."""
     checked = csv_text.header_check(csv_text.file_records(_files(spark, tables_dir)))
     return checked.where(~F.col("ok")).select("batch_id", "path", "missing")
+
+
+def suggested_column_renames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each input that a refused file lacks, the column that seems to be it under another name."""
+    return column_names.suggested_names(csv_text.file_records(_files(spark, tables_dir)))

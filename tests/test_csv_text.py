@@ -9,6 +9,7 @@ import os
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from linkprep.operators import column_names
 from linkprep.plans import submissions as sub
 from linkprep.sources import csv_io, csv_text
 
@@ -143,3 +144,24 @@ def test_round_trip_of_python_written_files(spark, table, line_end, bom):
     parsed = csv_text.data_records(csv_text.file_records(files)).orderBy("record_no").collect()
     assert [list(r.header) for r in parsed[:1]] in ([], [header])
     assert [list(r.fields) for r in parsed] == rows
+
+
+def test_missing_columns_are_found_under_other_names(spark):
+    header = "name_first_middle,name_last,mob,yob"
+    files = {
+        1: f"{header}\nAnn,Lee,1,1980\nBob,Ng,2,1981\n",
+        2: "given,name_last,mob,born,Born\n ANN ,x,1,1980,1980\nbob,x,2,1981,1981\nBob,x,3,,\nZed,x,4,2000,1980\n",  # ties go to 'Born'
+        3: "a,b,mob,yob\nann,lee,1,1\nzed,ng,1,1\nzoe,lee,1,1\n",
+        4: "a,b,name_last,mob\n",
+        5: f"id,{header}\n1980,Ann,Lee,1,1980\n",
+        6: "1,2,3\n1,2,3\n",
+    }
+    rows = [(batch, f"{batch}.csv", bytearray(text.encode())) for batch, text in files.items()]
+    parsed = csv_text.file_records(spark.createDataFrame(rows, "batch_id bigint, path string, content binary"))
+    found = {(row.batch_id, row.missing): (row.suggested, row.fit) for row in column_names.suggested_names(parsed).collect()}
+    assert found == {
+        (2, "name_first_middle"): ("given", 0.75), (2, "yob"): ("Born", 1.0),
+        (3, "name_first_middle"): (None, None), (3, "name_last"): ("b", 1.0),
+        (4, "name_first_middle"): (None, None), (4, "yob"): (None, None),
+        (6, "name_first_middle"): (None, None), (6, "name_last"): (None, None), (6, "mob"): ("1", 1.0), (6, "yob"): (None, None),
+    }

@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from linkprep.functions.hashing import keyed_hash
+from linkprep.functions.hashing import keyed_hash, name_code
 from linkprep.operators import standardize as std
 from linkprep.plans import hashing, lookup as lookup_plans
 
@@ -58,3 +58,33 @@ def test_lookup_drift_counts_moved_people(spark, scratch):
         ("ann", "added", None, "ann", 0),
         ("", "added", None, "nobody", 1),
     }
+
+
+def test_name_code_sets_the_bits_of_each_pair(spark):
+    names = ["ann", "anna", "z", "x" * 5000, "abcdefghijklmnopqrstuvwxyz", "", None]
+
+    def plain(name):
+        bits, text = ["0"] * 1024, f"_{name}_"
+        for i in range(len(text) - 1):
+            digest = hmac.new(b"linkage-demo-key", text[i:i + 2].encode(), hashlib.sha256).digest()
+            for j in range(0, 32, 2):
+                bits[int.from_bytes(digest[j:j + 2], "big") % 1024] = "1"
+        return f"{int(''.join(bits), 2):0256x}"
+
+    rows = spark.createDataFrame([(name,) for name in names], "name string")
+    codes = [row[0] for row in rows.select(name_code("name", "linkage-demo-key")).collect()]
+    assert codes == [plain(name) if name else "" for name in names]
+    assert codes[0].startswith("1400080000200000")
+
+
+def test_encoded_people_hold_no_names(spark, scratch):
+    rows = [(1, "A", "1", "Änn Kit", "Lee", "01", "1980"), (1, "A", "1", "Änn Kit", "Lee", "01", "1980"), (2, "B", "2", "annkit", "LEE", "1", None), (3, "B", "3", None, " ", "x", "")]
+    source = os.path.join(_tables(spark, scratch, rows, GOOD_LOOKUP, GOOD_LOOKUP), "person_rows.parquet")
+    hashing.encode_people_job(spark, source, os.path.join(scratch, "encoded"), "made-up key")
+    table = spark.read.parquet(os.path.join(scratch, "encoded"))
+    assert table.columns == ["row_id", "org_code", "name_code", "month", "year"]
+    first, second, third = table.orderBy("row_id").collect()
+    assert first.name_code == second.name_code and first.month == second.month and (second.year, tuple(third)[2:]) == ("", ("", "", ""))
+    assert first.year == hmac.new(b"made-up key", b"1980", hashlib.sha256).hexdigest()
+    with pytest.raises(ValueError):
+        hashing.encode_people_job(spark, "nowhere", "nowhere", "")

@@ -13,8 +13,8 @@ from datetime import datetime, timezone
 
 import pytest
 
-from linkprep.operators import standardize as std
-from linkprep.plans import linkage, matching, people as people_plans, refresh
+from linkprep.operators import encoded, standardize as std, versions as ver
+from linkprep.plans import hashing, linkage, matching, people as people_plans, refresh, review, withdrawal
 from linkprep.sources.versioned import publish, read_current
 
 from helpers import GOOD_LOOKUP, lookup, people, ts
@@ -203,3 +203,108 @@ def test_report_counts_the_written_rows(spark, tables, clean, scratch):
     report = people_plans.reported_standardization(spark, *paths, scratch).first()
     assert report.rows_in == report.rows_out == 420 == report.lookup_hits + report.lookup_misses + report.no_first_word
     assert spark.read.parquet(os.path.join(scratch, "clean")).count() == 420
+
+
+def test_every_match_key_is_rated(spark, tables, clean):
+    fields = ["complete", "family", "given_middle_initial", "given_nickname", "month", "year"]
+    versions = defaultdict(list)
+    for row in clean:
+        if person(row):
+            versions[person(row)].append(row)
+    repeats = [pair for rows in versions.values() for pair in itertools.pairwise(rows)]
+    agree = lambda a, b, key: all(a[name] and a[name] == b[name] for name in key)
+    want = set()
+    for key in itertools.chain.from_iterable(itertools.combinations(fields, size) for size in range(1, 7)):
+        now = [(org, rows[-1]) for (org, _), rows in versions.items() if agree(rows[-1], rows[-1], key)]
+        confused = sum(a == b and agree(x, y, key) for (a, x), (b, y) in itertools.combinations(now, 2))
+        want.add(("+".join(key), len(now), len(repeats), sum(agree(a, b, key) for a, b in repeats), confused))
+    assert set(map(tuple, review.match_key_ratings(spark, tables).collect())) == want and len(want) == 63
+
+
+def test_pairs_are_drawn_from_every_pattern(spark, tables, clean):
+    of = {row.row_id: row for row in clean}
+    names = ["month", "complete", "given_first_word", "given_middle_initial"]
+    patterns = defaultdict(set)
+    for pair in linkage.cross_org_candidate_pairs(spark, tables).collect():
+        a, b = of[pair.row_id_a], of[pair.row_id_b]
+        patterns[tuple(bool(a[name]) and a[name] == b[name] for name in names)].add((a.row_id, b.row_id))
+    raw = {row.row_id: (row.name_first_middle, row.name_last, row.mob, row.yob) for row in spark.read.parquet(os.path.join(tables, "person_rows.parquet")).collect()}
+    drawn = review.review_pairs(spark, tables, number=7, seed=1).collect()
+    found = defaultdict(set)
+    for row in drawn:
+        found[tuple(row)[2:6]].add((row.row_id_a, row.row_id_b))
+        assert row.pattern_pairs == len(patterns[tuple(row)[2:6]])
+        assert tuple(row)[7:] == raw[row.row_id_a] + raw[row.row_id_b]
+    assert {pattern: len(pairs) for pattern, pairs in found.items()} == {pattern: min(7, len(pairs)) for pattern, pairs in patterns.items()}
+    assert all(pairs <= patterns[pattern] for pattern, pairs in found.items())
+    assert len(drawn) == sum(map(len, found.values()))
+    again, other = (set(map(tuple, review.review_pairs(spark, tables, 7, seed).collect())) for seed in (1, 2))
+    assert again == set(map(tuple, drawn)) != other
+
+
+def test_every_pair_is_as_likely_to_be_drawn(spark):
+    from linkprep.operators.review import PATTERN, drawn_pairs
+
+    pairs = spark.range(20).selectExpr("id AS row_id_a", "id + 20 AS row_id_b", *[f"true AS {name}" for name in PATTERN])
+    drawn = Counter(row.row_id_a for seed in range(60) for row in drawn_pairs(pairs, 5, seed).collect())
+    assert sum(drawn.values()) == 300 and len(drawn) == 20 and max(drawn.values()) < 32  # 15 each on average
+
+
+def test_organisations_share_people(spark, tables, clean):
+    org = {row.row_id: row.org_code for row in clean}
+    known = defaultdict(set)
+    for row in linkage.person_match_clusters(spark, tables).collect():
+        known[row.cluster_id].add(org[row.row_id])
+    people_of = Counter(name for orgs in known.values() for name in orgs)
+    shared = Counter(pair for orgs in known.values() for pair in itertools.combinations(sorted(orgs), 2))
+    found = review.organisation_overlap(spark, tables).collect()
+    assert set(map(tuple, found)) == {(a, b, n, people_of[a], people_of[b]) for (a, b), n in shared.items()} and len(found) == 3
+
+
+def test_withdrawal_leaves_what_the_other_batches_say(spark, scratch):
+    chosen, rows = random.Random(2), []
+    for i in range(300):
+        rows.append((i, chosen.choice("AB"), chosen.choice([None, *map(str, range(50))]), chosen.choice(WORDS), chosen.choice(FAMILIES),
+                     "1", "1980", chosen.randrange(40), chosen.randrange(40), chosen.randrange(6)))
+    landed, names = people(spark, rows + rows[:30]), lookup(spark, GOOD_LOOKUP)
+
+    def clean_people(table):
+        latest = ver.latest_versions(ver.with_person_key(table.distinct()), ["row_id", "batch_id", *std.REQUIRED_INPUTS]).drop("versions")
+        return std.standardize(latest, std.prepared_lookup(names))
+
+    path = os.path.join(scratch, "clean")
+    publish(clean_people(landed), path)
+    before = {(row.org_code, row.person_key): row for row in read_current(spark, path).collect()}
+    gone = spark.createDataFrame([(2,), (3,), (3,), (4,), (5,), (99,)], "batch_id bigint")
+    changes = withdrawal.withdraw_batches(spark, path, landed, names, gone).collect()
+    want = {(row.org_code, row.person_key): row for row in clean_people(landed.filter("batch_id < 2")).collect()}
+    assert {(row.org_code, row.person_key): row for row in read_current(spark, path).collect()} == want
+    assert {(row.org_code, row.person_key): row.withdrawn_row_id for row in changes} == {who: row.row_id for who, row in before.items() if row.batch_id >= 2}
+    for row in changes:
+        now = want.get((row.org_code, row.person_key))
+        assert tuple(row)[3:] == (tuple(now[name] for name in ("row_id", *std.OUTPUT_COLUMNS)) if now else (None,) * 13)
+    assert {row.row_id is None for row in changes} == {True, False}
+    assert withdrawal.withdraw_batches(spark, path, landed, names, gone).count() == 0 and os.listdir(path).count("version=3") == 0
+
+
+def test_encoded_people_are_linked_despite_slips(spark, tables, clean):
+    rows = spark.read.parquet(os.path.join(tables, "person_rows.parquet")).distinct()
+    latest = ver.latest_versions(ver.with_person_key(rows), std.REQUIRED_INPUTS).drop("versions")
+    codes = hashing.encoded_fields(latest, "made-up key").collect()
+    bits = {(row.org_code, row.person_key): int(row.name_code or "0", 16) for row in codes}
+    now = current(clean)
+    sizes = Counter(org for org, _ in now)
+    register = min(sizes, key=lambda org: (-sizes[org], org))
+    want = {}
+    for who, row in now.items():
+        if who[0] == register:
+            continue
+        near = defaultdict(list)
+        for other, held in now.items():
+            if other[0] == register and all(row[name] and row[name] == held[name] for name in ("month", "year")) and row.complete and held.complete:
+                near[2 * (bits[who] & bits[other]).bit_count() / (bits[who].bit_count() + bits[other].bit_count())].append(other[1])
+        best = max(near, default=0)
+        want[who] = (near[best][0] if len(near[best]) == 1 else None, best) if best >= 0.8 else (None, None)
+    found = encoded.similar_people(spark.createDataFrame(codes)).collect()
+    assert {(row.org_code, row.person_key): (row.register_key, row.similarity) for row in found} == want
+    assert any(similarity and similarity < 1 for _, similarity in want.values()) and any(similarity == 1 for _, similarity in want.values())
