@@ -23,7 +23,7 @@ def _distinct(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
 
 def blank_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per organisation and derived column: rows, blank values and their share."""
-    rows = distinct_rows(read_table(spark, tables_dir, PERSON_ROWS))
+    rows = _distinct(spark, tables_dir, "org_code", *std.REQUIRED_INPUTS)
     lookup = std.prepared_lookup(read_table(spark, tables_dir, NAME_GROUPS))
     clean = std.standardize(rows, lookup)
     per_org = clean.groupBy("org_code").agg(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from linkprep.operators import column_names
 from linkprep.operators import standardize as std
+from linkprep.session import materialize, scratch_path
 from linkprep.sources import csv_io, csv_text
 from linkprep.sources.nicknames import LookupPlan
 from linkprep.sources.tables import CSV_FILES, NAME_GROUPS, read_table
@@ -51,12 +52,8 @@ def parse_submissions(files: DataFrame) -> DataFrame:
     return csv_text.named_values(csv_text.data_records(csv_text.file_records(files)))
 
 
-def accepted_records(files: DataFrame) -> DataFrame:
-    """Named records of the files whose header holds all four inputs."""
-    parsed = csv_text.file_records(files)
-    ok = csv_text.header_check(parsed).where(F.col("ok")).select("batch_id")
-    accepted = parsed.join(ok, "batch_id", "left_semi")
-    return csv_text.named_values(csv_text.data_records(accepted))
+def _accepted(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.size(csv_text.missing_inputs(F.col("header"))) == 0)
 
 
 def standardize_records(records: DataFrame, lookup: LookupPlan | DataFrame) -> DataFrame:
@@ -67,18 +64,20 @@ def standardize_records(records: DataFrame, lookup: LookupPlan | DataFrame) -> D
 
 def file_row_counts(files: DataFrame) -> DataFrame:
     """Per file: BOM, CRLF header, records, acceptance and rows written."""
-    parsed = csv_text.file_records(files)
-    checked = csv_text.header_check(parsed).select("batch_id", "ok")
-    counted = parsed.join(checked, "batch_id").select(
+    return _row_counts(csv_text.file_records(files))
+
+
+def _row_counts(parsed: DataFrame) -> DataFrame:
+    records = F.size("records").cast("bigint")
+    accepted = F.size(csv_text.missing_inputs(F.col("header"))) == 0
+    return parsed.select(
         "batch_id",
         "path",
         "has_bom",
         F.col("header_line").endswith(F.lit("\r\n")).alias("crlf"),
-        F.size("records").cast("bigint").alias("records"),
-        F.col("ok").alias("accepted"),
-    )
-    return counted.withColumn(
-        "rows_out", F.when(F.col("accepted"), F.col("records")).otherwise(F.lit(0)).cast("bigint")
+        records.alias("records"),
+        accepted.alias("accepted"),
+        F.when(accepted, records).otherwise(F.lit(0)).cast("bigint").alias("rows_out"),
     )
 
 
@@ -138,6 +137,7 @@ class SubmissionReport:
     rejected_path: str
     quarantine_path: str
     counts_path: str
+    records_path: str
 
 
 def standardize_csv_submissions_job(
@@ -151,20 +151,24 @@ def standardize_csv_submissions_job(
     Writes ``<output_path>/clean/batch_id=<id>/`` (one headed CSV file per
     submission, CRLF line ends), ``<output_path>/quarantine`` (malformed
     records), ``<output_path>/rejected`` (files failing the header check with
-    their missing columns) and ``<output_path>/counts`` (records in and rows
-    out per file).  Earlier output under these folders is replaced.
+    their missing columns), ``<output_path>/counts`` (records in and rows
+    out per file) and ``<output_path>/records`` (the standardized records of all
+    files in one table).  Earlier output under these folders is replaced.
+    Each file is split into records once.
     """
-    parsed = csv_text.file_records(files)
+    parsed = materialize(csv_text.file_records(files), "csv-records")
     checked = csv_text.header_check(parsed)
     rejected = checked.where(~F.col("ok")).select("batch_id", "path", "missing")
     rejected.write.mode("overwrite").parquet(os.path.join(output_path, "rejected"))
     csv_text.malformed_records(csv_text.data_records(parsed)).write.mode("overwrite").parquet(
         os.path.join(output_path, "quarantine")
     )
-    file_row_counts(files).write.mode("overwrite").parquet(os.path.join(output_path, "counts"))
-    clean = standardize_records(accepted_records(files), lookup)
-    accepted_files = parsed.join(checked.where(F.col("ok")).select("batch_id"), "batch_id", "left_semi")
-    lines = clean_file_lines(accepted_files, clean)
+    _row_counts(parsed).write.mode("overwrite").parquet(os.path.join(output_path, "counts"))
+    accepted = _accepted(parsed)
+    records_path = os.path.join(output_path, "records")
+    records = csv_text.named_values(csv_text.data_records(accepted))
+    standardize_records(records, lookup).write.mode("overwrite").parquet(records_path)
+    lines = clean_file_lines(accepted, spark.read.parquet(records_path))
     # Hash on an expression of batch_id so the shuffle is planned even when
     # both union inputs already happen to be partitioned by batch_id: every
     # line of one file must reach the same task to form one file.
@@ -188,6 +192,7 @@ def standardize_csv_submissions_job(
         rejected_path=os.path.join(output_path, "rejected"),
         quarantine_path=os.path.join(output_path, "quarantine"),
         counts_path=os.path.join(output_path, "counts"),
+        records_path=records_path,
     )
 
 
@@ -206,9 +211,9 @@ def input_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def malformed_csv_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records whose field count differs from their file's header."""
+    """Write the records whose field count differs from their file's header to a quarantine folder and read it."""
     parsed = csv_text.file_records(_files(spark, tables_dir))
-    return csv_text.malformed_records(csv_text.data_records(parsed))
+    return materialize(csv_text.malformed_records(csv_text.data_records(parsed)), "quarantine")
 
 
 def csv_file_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,9 +222,10 @@ def csv_file_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def standardized_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Standardized records of every accepted submission."""
+    """Run the whole job over every submitted file and read the standardized records."""
     lookup = std.prepared_lookup(read_table(spark, tables_dir, NAME_GROUPS))
-    return standardize_records(accepted_records(_files(spark, tables_dir)), lookup)
+    report = standardize_csv_submissions_job(spark, _files(spark, tables_dir), lookup, scratch_path(spark, "submissions"))
+    return spark.read.parquet(report.records_path)
 
 
 def rejected_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:

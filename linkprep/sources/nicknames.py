@@ -8,11 +8,13 @@ Values are never cleaned here; NULL counts as ''.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkprep.session import materialize
+
 # Above this many bytes of key and group text the lookup is joined with a
 # shuffle instead of being broadcast.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -87,3 +89,10 @@ def plan_lookup(name_groups: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST
     # Allow for per-row overhead of the hashed relation.
     fits = text_bytes + 64 * rows <= max_broadcast_bytes
     return LookupPlan(table=reduced, broadcast=fits, rows=rows, text_bytes=text_bytes)
+
+
+def hold_lookup(lookup: LookupPlan | DataFrame) -> LookupPlan | DataFrame:
+    """The lookup as it is now, reduced and written once, for jobs that use it again and again."""
+    if isinstance(lookup, LookupPlan):
+        return replace(lookup, table=materialize(lookup.table, "lookup"))
+    return materialize(lookup, "lookup")

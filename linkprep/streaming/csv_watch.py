@@ -27,7 +27,7 @@ from pyspark.sql.types import (
 
 from linkprep.plans import submissions
 from linkprep.sources import csv_text
-from linkprep.sources.nicknames import LookupPlan
+from linkprep.sources.nicknames import LookupPlan, hold_lookup
 
 # The fixed schema of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = StructType(
@@ -81,8 +81,9 @@ def watch_csv_files(
     ``paths_relative_to`` is the folder against which file paths are
     reported.  Output: ``<output_dir>/records`` (standardized records of
     accepted files) and ``<output_dir>/rejected`` (files failing the header
-    check, with their missing columns).
+    check, with their missing columns).  The lookup is read once, at the start.
     """
+    lookup = hold_lookup(lookup)
     files = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)

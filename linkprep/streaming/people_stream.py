@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from linkprep.operators import standardize as std
-from linkprep.sources.nicknames import LookupPlan
+from linkprep.sources.nicknames import LookupPlan, hold_lookup
 
 
 def utc_day(ts: str = "extracted_at"):
@@ -59,7 +59,7 @@ def standardize_stream(
     interval: str = "1 minute",
 ) -> StreamingQuery:
     """Standardize landing rows continuously and append them to ``output_path``."""
-    clean = std.standardize(rows, lookup)
+    clean = std.standardize(rows, hold_lookup(lookup))
     writer = (
         clean.writeStream.format("parquet")
         .outputMode("append")

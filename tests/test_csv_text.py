@@ -76,6 +76,8 @@ def test_submission_job_writes_one_clean_file_per_accepted_file(spark, scratch):
 
     report = sub.standardize_csv_submissions_job(spark, _files_df(spark), plan_lookup(lookup(spark, GOOD_LOOKUP)), scratch)
     assert (report.accepted_files, report.rejected_files) == (5, 1)
+    records = spark.read.parquet(report.records_path)
+    assert records.columns == sub.SUBMISSION_COLUMNS and "ann" in [row.given for row in records.filter("batch_id = 1").collect()]
     folders = sorted(d for d in os.listdir(report.output_path) if d.startswith("batch_id="))
     assert folders == ["batch_id=1", "batch_id=2", "batch_id=3", "batch_id=5", "batch_id=6"]
     part = [f for f in os.listdir(os.path.join(report.output_path, "batch_id=1")) if f.startswith("part")]
