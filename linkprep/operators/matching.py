@@ -45,7 +45,8 @@ def misspelled_names(names: DataFrame) -> DataFrame:
         | (F.col("place") == 0) | (F.col("other_place") == 0)  # a letter more or less
         | ((F.abs(F.col("place") - F.col("other_place")) == 1) & (F.col("letter") == F.col("other_letter")))  # two letters swapped
     )
-    pairs = listed.join(other, (F.col("text") == F.col("other_text")) & (F.col("other_rows") > F.col("rows")) & one_slip)
+    # The names' table is far smaller than the texts listed from it, so Spark would take them for small enough to broadcast.
+    pairs = listed.join(other.hint("merge"), (F.col("text") == F.col("other_text")) & (F.col("other_rows") > F.col("rows")) & one_slip)
     near = F.levenshtein("family", "other_family", 2).between(1, 2)
     best = F.min(F.struct((-F.col("other_rows")).alias("rows"), F.col("other_family").alias("family"))).alias("best")
     found = pairs.filter(near).groupBy("family", "rows").agg(best)

@@ -70,6 +70,14 @@ def test_misspelled_family_names(spark, tables, clean):
     assert {row.family: tuple(row)[1:] for row in matching.misspelled_family_names(spark, tables).collect()} == want and want
 
 
+def test_texts_listed_from_names_are_not_broadcast(spark, capsys):
+    from linkprep.operators.matching import misspelled_names
+
+    misspelled_names(spark.createDataFrame([("orso", 2), ("orsa", 1)], "family string, rows bigint")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_links_in_passes(spark, tables, clean):
     from linkprep.operators.matching import PASSES
 
