@@ -17,7 +17,9 @@ from linkprep.sources.tables import PERSON_ROWS, read_table
 def match_key_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every possible match key with the repeats it finds and the people it confuses."""
     rows = standardized_versions(spark, tables_dir).filter("person_key IS NOT NULL")
-    numbered = ver.numbered_versions(rows.select(*ver.PERSON, *ver.VERSION_ORDER, *review.KEY_FIELDS))
+    # Numbering reads its rows twice.
+    clean = materialize(rows.select(*ver.PERSON, *ver.VERSION_ORDER, *review.KEY_FIELDS), "standardized-people")
+    numbered = ver.numbered_versions(clean)
     return review.key_ratings(materialize(numbered, "versions"))
 
 

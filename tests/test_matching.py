@@ -8,6 +8,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timezone
 
@@ -229,6 +230,15 @@ def test_every_match_key_is_rated(spark, tables, clean):
     assert set(map(tuple, review.match_key_ratings(spark, tables).collect())) == want and len(want) == 63
 
 
+def test_keys_with_a_name_are_counted_where_its_rows_are(spark, capsys):
+    from linkprep.operators.review import KEY_FIELDS, key_ratings
+
+    one = ", ".join(f"'1' AS {name}" for name in KEY_FIELDS)
+    key_ratings(spark.sql(f"SELECT 'A' AS org_code, '1' AS person_key, 1 AS version, true AS is_latest, {one}")).explain()
+    dealt_by_key = re.findall(r"hashpartitioning\(org_code#\w+, (?:\w+#\w+, )?key#", capsys.readouterr().out)
+    assert len(dealt_by_key) == 1  # keys without a name, which have few values
+
+
 def test_pairs_are_drawn_from_every_pattern(spark, tables, clean):
     of = {row.row_id: row for row in clean}
     names = ["month", "complete", "given_first_word", "given_middle_initial"]
