@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkprep.session import drop_scratch, scratch_path
+from linkprep.session import drop_scratch, materialize, scratch_path
 
 
 def _linked_to_least(edges: DataFrame, upwards: bool) -> DataFrame:
@@ -47,3 +47,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = _linked_to_least(_linked_to_least(edges, upwards=True), upwards=False)
     found = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return found.unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def components_of_groups(members: DataFrame) -> DataFrame:
+    """The least head of its component for every node of ``members`` (node, head).
+
+    A node belongs to one or more groups, each named by its ``head``.  Only groups that
+    share a node need linking, by their heads.  They are far fewer than the nodes, as
+    most nodes belong to one group or to groups with the same head.
+    """
+    least = F.min("head").over(Window.partitionBy("node"))  # a node's own groups
+    placed = materialize(members.select("node", "head", least.alias("least")), "group-members")
+    linked = connected_components(placed.filter("head != least").select(F.col("head").alias("a"), F.col("least").alias("b")))
+    nodes = placed.filter("head = least").select("node", "least").distinct()
+    found = nodes.join(linked.withColumnRenamed("node", "least"), "least", "left")
+    return found.select("node", F.coalesce("component", "least").alias("component"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkprep.operators import components
+from linkprep.session import materialize
 
 BLOCK = ["given_nickname", "family", "year"]
 # What candidate pairs are compared on within their block.
@@ -156,12 +157,13 @@ def connected_components(nodes: DataFrame, members: DataFrame) -> DataFrame:
     """Label each node with the smallest row_id of its connected component.
 
     ``nodes`` holds ``row_id``; ``members`` holds ``row_id, key``.  Rows that
-    share a key are linked to the least of them, so a hot key gives one edge
-    per row and never pairs.
+    share a key form a group named by the least of them, so a hot key gives one
+    membership per row and never pairs.
     """
-    heads = members.groupBy("key").agg(F.min("row_id").alias("b"))
-    edges = members.join(heads, "key").select(F.col("row_id").alias("a"), "b")
-    labels = components.connected_components(edges).withColumnRenamed("node", "row_id")
+    members = materialize(members, "match-keys")
+    heads = members.groupBy("key").agg(F.min("row_id").alias("head"))
+    grouped = members.join(heads, "key").select(F.col("row_id").alias("node"), "head")
+    labels = components.components_of_groups(grouped).withColumnRenamed("node", "row_id")
     return nodes.join(labels, "row_id", "left").select(
         "row_id", F.coalesce(F.col("component"), F.col("row_id")).alias("label")
     )

@@ -15,6 +15,9 @@ from linkprep.sources.tables import NAME_GROUPS, PERSON_ROWS, distinct_rows, rea
 # Standardized fields whose agreement weights are learned.
 WEIGHTED_FIELDS = ["given", "family", "month", "year", "complete", "given_nickname", "given_first_word"]
 
+# What the two match rules look at.
+MATCHED_FIELDS = ["complete", "year", "given_nickname", "family", "month"]
+
 
 def standardized_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One standardized row per row_id, with ``person_key`` (NULL when blank)."""
@@ -51,12 +54,13 @@ def within_org_duplicate_people(spark: SparkSession, tables_dir: str) -> DataFra
 def person_match_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transitive clusters of rows linked by either exact match rule."""
     # Standardize once: nodes and memberships both come from this narrow table.
-    clean = materialize(
-        standardized_distinct(spark, tables_dir)
-        .where((F.col("complete") != "") & (F.col("year") != ""))
-        .select("row_id", "complete", "year", "given_nickname", "family", "month"),
-        "match-fields",
-    )
+    clean = standardized_distinct(spark, tables_dir).where((F.col("complete") != "") & (F.col("year") != ""))
+    return match_clusters(materialize(clean.select("row_id", *MATCHED_FIELDS), "match-fields"))
+
+
+def match_clusters(rows: DataFrame) -> DataFrame:
+    """The clusters of standardized ``rows``, a written table with one row per row_id."""
+    clean = rows.where((F.col("complete") != "") & (F.col("year") != ""))
     labels = linkage.connected_components(clean.select("row_id"), linkage.match_keys(clean))
     return linkage.cluster_sizes(labels)
 

@@ -14,7 +14,7 @@ from linkprep.operators import masters, matching, probability
 from linkprep.operators import standardize as std
 from linkprep.operators import versions as ver
 from linkprep.plans.intake import person_key
-from linkprep.plans.linkage import person_match_clusters, standardized_distinct
+from linkprep.plans.linkage import MATCHED_FIELDS, match_clusters, standardized_distinct
 from linkprep.session import materialize, scratch_path
 from linkprep.sources.tables import NAME_GROUPS, PERSON_ROWS, distinct_rows, read_table
 
@@ -64,9 +64,9 @@ def people_changes(spark: SparkSession, tables_dir: str, since: datetime = LAST_
 
 def build_master_people_job(spark: SparkSession, tables_dir: str, output_path: str) -> None:
     """Write ``masters``, a record for each master person, and ``crosswalk``, each person's master."""
-    columns = [*ver.PERSON, *ver.VERSION_ORDER, *masters.FIELDS]
-    rows = materialize(standardized_versions(spark, tables_dir).select(columns), "standardized-people")
-    named = rows.join(masters.master_of_rows(rows, person_match_clusters(spark, tables_dir)), "row_id")
+    columns = dict.fromkeys([*ver.PERSON, *ver.VERSION_ORDER, *masters.FIELDS, *MATCHED_FIELDS])
+    rows = materialize(standardized_versions(spark, tables_dir).select(*columns), "standardized-people")
+    named = rows.join(materialize(masters.master_of_rows(rows, match_clusters(rows)), "masters-of-rows"), "row_id")
     masters.master_records(named).write.mode("overwrite").parquet(os.path.join(output_path, "masters"))
     named.select(*ver.PERSON, "master_id").distinct().write.mode("overwrite").parquet(os.path.join(output_path, "crosswalk"))
 

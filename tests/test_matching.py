@@ -146,6 +146,20 @@ def test_every_person_has_one_master(spark, tables, clean, scratch):
     assert crosswalk.count() == crosswalk.select("org_code", "person_key").distinct().count() == len(current(clean))
 
 
+def test_groups_that_share_nodes_hang_together(spark):
+    from linkprep.operators.components import components_of_groups
+
+    chosen = random.Random(4)
+    groups = [sorted(chosen.sample(range(300), chosen.choice([1, 2, 3, 4]))) for _ in range(110)]
+    want: list[set] = []
+    for group in groups:
+        touching = [other for other in want if other & set(group)]
+        want = [other for other in want if not other & set(group)] + [set(group).union(*touching)]
+    members = spark.createDataFrame([(node, group[0]) for group in groups for node in group], "node bigint, head bigint")
+    found = components_of_groups(members).collect()
+    assert sorted(map(tuple, found)) == sorted((node, min(group)) for group in want for node in group)
+
+
 def test_probable_links_find_the_same_people(spark, scratch):
     chosen = random.Random(6)
     name = lambda size: "".join(chosen.choices("abdegiklmnorstu", k=size))
