@@ -115,6 +115,14 @@ def test_clean_csv_round_trip_is_exact(spark, scratch):
     assert first_line == b"a,b,c,id"
 
 
+def test_clean_csv_files_are_bounded(spark, scratch):
+    target = os.path.join(scratch, "out")
+    csv_io.write_clean_csv(spark.range(5).coalesce(1).selectExpr("id", "'a\nb' AS text"), target, file_records=2)
+    files = [open(os.path.join(target, name), "rb").read() for name in sorted(os.listdir(target)) if name.startswith("part")]
+    assert [file.count(b"a\nb") for file in files] == [2, 2, 1] and all(file.startswith(b"id,text\r\n") for file in files)
+    assert sorted(row.id for row in csv_io.read_clean_csv(spark, target, ["id", "text"]).collect()) == list("01234")
+
+
 def test_rejected_files_are_the_failed_header_checks(spark, small_tables):
     rejected = {r.batch_id: r.missing for r in sub.rejected_csv_files(spark, small_tables).collect()}
     checks = sub.input_contract(spark, small_tables).collect()
