@@ -319,7 +319,9 @@ def test_withdrawal_leaves_what_the_other_batches_say(spark, scratch):
     assert withdrawal.withdraw_batches(spark, path, landed, names, gone).count() == 0 and os.listdir(path).count("version=3") == 0
 
 
-def test_encoded_people_are_linked_despite_slips(spark, tables, clean):
+@pytest.mark.parametrize("block", [encoded.BLOCK_CODES, 3])
+def test_encoded_people_are_linked_despite_slips(spark, tables, clean, monkeypatch, block):
+    monkeypatch.setattr(encoded, "BLOCK_CODES", block)
     rows = spark.read.parquet(os.path.join(tables, "person_rows.parquet")).distinct()
     latest = ver.latest_versions(ver.with_person_key(rows), std.REQUIRED_INPUTS).drop("versions")
     codes = hashing.encoded_fields(latest, "made-up key").collect()
