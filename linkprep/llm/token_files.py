@@ -26,10 +26,12 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,8 +42,11 @@ from linkprep.session import materialize, scratch_path
 
 MAGIC = b"TOKSHARD"
 SHARD_BYTES = 64 << 20  # ids of one shard; bounds what a reading task holds
-CACHED_WORDS = 1_000_000
-CLOSING_MARKS = ".,;:!?|$%&*#"
+GROUP_BYTES = 8 << 20  # texts encoded at once, so that a word they share is looked up once
+CACHED_PIECES = 1_000_000
+NOTHING = pa.scalar(b"", pa.large_binary())
+#: Letters that leave a mark when normalized, which would join the closing marks, are no letters here.
+LETTERS_AND_MARKS = r"^(?P<letters>[^\P{L}\x{130}\x{900}-\x{FFF}\x{FB1D}-\x{FB4F}]+)(?P<marks>[.,;:!?|$%&*#]*)$"
 MANIFEST = "part int, number int, path string, documents long, tokens long"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
@@ -49,14 +54,18 @@ DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
-    For tokenizers that split at blanks and drop them, split letters from marks,
-    and end each piece with a token that carries an end-of-word mark.
+    For tokenizers that split at blanks and drop them, ignore case, split
+    letters from marks, and end each piece with a token that carries an
+    end-of-word mark.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int) -> None:
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import CharDelimiterSplit
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.plain = Tokenizer.from_str(tokenizer_json)  # for small ASCII letters, which need no normalizing
+        self.plain.normalizer, self.plain.pre_tokenizer = None, CharDelimiterSplit(" ")
         vocabulary, suffix = self.tokenizer.get_vocab(), self.tokenizer.model.end_of_word_suffix
         size = max(*vocabulary.values(), end_id) + 1
         self.kind = "<u2" if size <= 1 << 16 else "<u4"
@@ -64,47 +73,55 @@ class WordEncoder:
         self.closes[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.end = np.array([end_id], self.kind).tobytes()
         self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text with the end id, as little-endian bytes."""
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-            self.pieces.clear()
-        cut = {word: _cut(word) for word in set().union(*split).difference(self.words)}
-        self._learn([piece for piece in set().union(*cut.values()).difference(self.pieces) if piece])
-        for word, pieces in cut.items():
-            self.words[word] = b"".join(self.pieces[piece] for piece in pieces if piece)
-        return [b"".join(map(self.words.__getitem__, words)) + self.end for words in split]
+        filled = pa.array([text or "" for text in texts], pa.large_string())
+        split = pc.split_pattern(pc.replace_substring(filled, "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        ids = self._word_ids(words.dictionary).take(words.indices)
+        joined = pc.binary_join(type(split).from_arrays(split.offsets, ids), NOTHING)
+        return [each + self.end for each in joined.to_pylist()]
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of words, cut into letters and closing marks if they have no others."""
+        cut = pc.extract_regex(words, LETTERS_AND_MARKS)
+        letters, marks = pc.struct_field(cut, "letters"), pc.struct_field(cut, "marks")
+        ids = self._piece_ids(pa.concat_arrays([pc.coalesce(pc.ascii_lower(letters), words), pc.fill_null(marks, "")]))
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], NOTHING)
+
+    def _piece_ids(self, pieces: pa.Array) -> pa.Array:
+        distinct = pieces.dictionary_encode()
+        names = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = [self.pieces.get(name) for name in names]
+        if None in ids:
+            self._learn([name for name, known in zip(names, ids) if known is None])
+            ids = [self.pieces[name] if known is None else known for name, known in zip(names, ids)]
+        if len(self.pieces) > CACHED_PIECES:  # the latest texts hold the frequent ones
+            self.pieces = dict(zip(names, ids))
+        return pa.array(ids, pa.large_binary()).take(distinct.indices)
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode new pieces: words of letters in long rows, others each for itself."""
-        rows = [piece for piece in pieces if piece.isalpha()]
+        small = [piece for piece in pieces if piece.isascii() and piece.isalpha() and piece.islower()]
+        letters = [piece for piece in pieces if piece.isalpha() and not (piece.isascii() and piece.islower())]
         others = [piece for piece in pieces if not piece.isalpha()]
-        for at in range(0, len(rows), 2000):
-            row = rows[at : at + 2000]
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(row)], add_special_tokens=False)[0].ids, self.kind)
-            ends = np.flatnonzero(self.closes[ids]) + 1
-            if len(ends) != len(row):
-                others += row
-                continue
-            for piece, low, high in zip(row, [0, *ends[:-1].tolist()], ends.tolist()):
-                self.pieces[piece] = ids[low:high].tobytes()
+        for tokenizer, words in (self.plain, small), (self.tokenizer, letters):
+            for at in range(0, len(words), 2000):
+                row = words[at : at + 2000]
+                ids = np.array(tokenizer.encode_batch_fast([" ".join(row)], add_special_tokens=False)[0].ids, self.kind)
+                ends = np.flatnonzero(self.closes[ids]) + 1
+                if len(ends) != len(row):
+                    others += row
+                    continue
+                edges, data = [0, *(ends * ids.itemsize).tolist()], ids.tobytes()
+                self.pieces.update(zip(row, [data[low:high] for low, high in pairwise(edges)]))
         for at in range(0, len(others), 2000):
             row = others[at : at + 2000]
             for piece, found in zip(row, self.tokenizer.encode_batch_fast(row, add_special_tokens=False)):
                 self.pieces[piece] = np.array(found.ids, self.kind).tobytes()
 
 
-def _cut(word: str) -> tuple[str, str]:
-    """A word's letters and its closing marks, or the word whole if it has others."""
-    letters = word.rstrip(CLOSING_MARKS)
-    if not (letters.isalpha() and letters.lower().isalpha()):  # a small dotted capital I ends in a mark
-        return word, ""
-    return letters.lower() if letters.isascii() else letters, word[len(letters) :]
-
-
 @lru_cache(1)
 def shared_encoder(tokenizer_json: str, end_id: int) -> WordEncoder:
     """One encoder for all tasks of a worker, so that they share its words."""
@@ -215,8 +232,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
             return pa.RecordBatch.from_pylist([row], pa.schema([("part", pa.int32()), ("number", pa.int32()), ("path", pa.string()), ("documents", pa.int64()), ("tokens", pa.int64())]))
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                some = batch.slice(at, 256)
+            groups = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0), dtype=np.int64) // GROUP_BYTES
+            for low, high in pairwise([0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), batch.num_rows]):
+                some = batch.slice(low, high - low)
                 for name, ids in zip(some.column("key").to_pylist(), encoder.encode(some.column("text").to_pylist())):
                     shard = shard or ShardWriter(f"{folder}/{part:06d}-{number:04d}-{uuid.uuid4().hex}.tok", encoder.kind)
                     shard.add(name, ids)

@@ -44,6 +44,26 @@ def test_words_are_encoded_like_whole_texts():
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids + [1] for text in texts]
 
 
+def test_marks_of_normalized_letters_join_closing_marks():
+    from tokenizers import Tokenizer
+
+    texts = ["\u0958! a\u0958.", "\ufb2a? \ufb4b,", None, "\u05d0. \u0915!", ""]
+    tokenizer, encoder = Tokenizer.from_str(tokenizer_json()), WordEncoder(tokenizer_json(), 1)
+    found = [np.frombuffer(ids, encoder.kind).tolist() for ids in encoder.encode(texts)]
+    assert found == [tokenizer.encode(text or "", add_special_tokens=False).ids + [1] for text in texts]
+
+
+def test_frequent_words_stay_known_when_the_cache_is_full(monkeypatch):
+    monkeypatch.setattr("linkprep.llm.token_files.CACHED_PIECES", 4)
+    encoder, learned = WordEncoder(tokenizer_json(), 1), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda pieces: (learned.append(sorted(pieces)), learn(pieces)))
+    first, second, third = (encoder.encode([text])[0] for text in ("the sun rose", "The moon rose", "the moon, rose"))
+    assert learned == [["", "rose", "sun", "the"], ["moon"], [","]]
+    assert first != second != third
+    assert second == WordEncoder(tokenizer_json(), 1).encode(["the moon rose"])[0]
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://a/é", "<p>x</p>"), (2, None, "<p>x</p>"), (3, "http://b", None), (4, "http://c", ""), (-5, "http://d", "y" * 2_000_000)]
     rows = {row.page_id: row for row in archived_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
