@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkprep.llm.common import pick
+from linkprep.llm.common import frugal, pick
 from linkprep.llm.words import BASE, stirred, word_codes
 from linkprep.session import materialize
 
@@ -207,6 +207,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = EDITS,
         chosen = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         shipped = spark.sparkContext.broadcast([tuple(row) for row in chosen])
 
+        @frugal
         def search(batches: Iterator[pa.RecordBatch], shipped=shipped) -> Iterator[pa.RecordBatch]:
             index = ItemIndex(shipped.value, edits, recall)
             for batch in batches:

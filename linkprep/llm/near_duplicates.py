@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkprep.llm.common import pick
+from linkprep.llm.common import frugal, pick
 from linkprep.llm.words import shingle_sets, stirred, word_codes
 from linkprep.operators.components import connected_components
 from linkprep.session import materialize
@@ -108,6 +108,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     bands, rows = choose_bands(similarity, recall)
     texts = pick(docs, doc_id="doc_id", text="text").withColumn("doc_id", F.col("doc_id").cast("long"))
 
+    @frugal
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkprep.llm.common import pick
+from linkprep.llm.common import frugal, pick
 from linkprep.llm.words import word_codes
 
 SAMPLE = 4000
@@ -108,6 +108,7 @@ def quality_score(docs: DataFrame, model: QualityModel, text: str = "text") -> C
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
+    @frugal
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             blocks = [batch.iloc[at : at + 256] for at in range(0, len(batch), 256)]

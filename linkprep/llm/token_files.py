@@ -36,14 +36,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkprep.llm.common import create_file, open_file, pick
+from linkprep.llm.common import create_file, frugal, open_file, pick
 from linkprep.llm.perfect_hash import PerfectHash, hash_levels, mixed
 from linkprep.session import materialize, scratch_path
 
 MAGIC = b"TOKSHARD"
 SHARD_BYTES = 64 << 20  # ids of one shard; bounds what a reading task holds
 GROUP_BYTES = 8 << 20  # texts encoded at once, so that a word they share is looked up once
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 300_000
 NOTHING = pa.scalar(b"", pa.large_binary())
 #: Letters that leave a mark when normalized, which would join the closing marks, are no letters here.
 LETTERS_AND_MARKS = r"^(?P<letters>[^\P{L}\x{130}\x{900}-\x{FFF}\x{FB1D}-\x{FB4F}]+)(?P<marks>[.,;:!?|$%&*#]*)$"
@@ -223,6 +223,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
     spark = docs.sparkSession
     shipped = spark.sparkContext.broadcast(tokenizer_json)
 
+    @frugal
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, number, shard = shared_encoder(shipped.value, end_id), TaskContext.get().partitionId(), 0, None
 
@@ -258,6 +259,7 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
     shards = manifest.count()
     before = "coalesce(sum(tokens) OVER (ORDER BY part, number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
 
+    @frugal
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():

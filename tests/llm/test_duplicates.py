@@ -5,13 +5,14 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
 from linkprep.llm import repeated_spans as spans
 from linkprep.llm.benchmark_leaks import ItemIndex, benchmark_leaks, least_edits, walks_needed
-from linkprep.llm.common import pick
+from linkprep.llm.common import frugal, pick
 from linkprep.llm.near_duplicates import choose_bands, near_duplicates
 from linkprep.llm.repeated_spans import repeated_spans
 
@@ -29,6 +30,20 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert {i: row.class_id for i, row in found.items()} == {i: min([i, *near]) for i, near in links.items()}
 
 
+def test_freed_memory_goes_back_after_the_last_batch():
+    def held():
+        return int(re.search(r"\nAnonymous:\s+(\d+)", Path("/proc/self/smaps_rollup").read_text())[1]) // 1024
+
+    def work(batches):
+        for _ in batches:
+            texts = [f"{i:06}" * 400 for i in range(80_000)]  # made up, 190 MB
+            yield texts[-1]  # lies behind the others, so the heap can't shrink from its end
+
+    before = held()
+    kept = list(frugal(work)(iter([0])))
+    assert kept and held() - before < 60
+
+
 def test_bands_reach_the_recall():
     bands, rows = choose_bands(0.8, 0.99)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.99
